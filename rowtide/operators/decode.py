@@ -211,7 +211,7 @@ def validate_envelopes(decoded: DataFrame) -> DataFrame:
         .when(is_delete & (F.col("_before_kind") != "object"), BAD_PAYLOAD)
         .when(is_delete, F.lit(None))
         .when(~after_empty & (F.col("_after_kind") != "object"), BAD_PAYLOAD)
-        .when(F.col("_after_kind") == "object", F.lit(None))
+        .when(~after_empty & (F.col("_after_kind") == "object"), F.lit(None))
         .otherwise(MISSING_AFTER)
     )
     df = fence(df.withColumn("error_code", code), "error_code")
