@@ -252,3 +252,36 @@ def late_changes(spark: SparkSession, data_dir: str, bucket_size: int = 1_000_00
     late = joined.filter(prior > F.col("timestamp"))
     seconds = (F.unix_micros(prior) - F.unix_micros(F.col("timestamp"))) / 1_000_000.0
     return late.select(*KEY, "timestamp", seconds.alias("lateness_seconds"))
+
+
+# Reference SQL (DuckDB, tables as views under their own names) for the topic
+# diagnostics: busiest keys, late messages and redeliveries.
+BUSIEST_KEYS_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset", "key" FROM change_messages),
+tot AS (SELECT COUNT(*) AS n FROM (SELECT DISTINCT topic, "partition", "offset" FROM d))
+SELECT topic, "key", COUNT(*) AS messages, COUNT(*)::DOUBLE / (SELECT n FROM tot) AS share
+FROM d WHERE "key" IS NOT NULL
+GROUP BY topic, "key" ORDER BY messages DESC, topic, "key" LIMIT 10
+"""
+
+LATE_MESSAGES_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM change_messages),
+w AS (
+  SELECT *, MAX("timestamp") OVER (
+    PARTITION BY topic, "partition" ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+  ) AS prior
+  FROM d
+)
+SELECT topic, "partition", "offset", "timestamp",
+       (epoch_us(prior) - epoch_us("timestamp")) / 1000000.0 AS lateness_seconds
+FROM w WHERE prior > "timestamp"
+"""
+
+REDELIVERIES_SQL = """
+WITH d AS (
+  SELECT DISTINCT topic, "partition", "offset", "key", "value" FROM change_messages
+  WHERE "key" IS NOT NULL AND "value" IS NOT NULL
+),
+g AS (SELECT *, MIN("offset") OVER (PARTITION BY topic, "partition", "key", "value") AS original_offset FROM d)
+SELECT topic, "partition", "offset", original_offset FROM g WHERE "offset" > original_offset
+"""

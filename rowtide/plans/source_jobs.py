@@ -178,3 +178,51 @@ def cancel_orders(spark: SparkSession, data_dir: str, cap: int = 1) -> DataFrame
     orders = read_table(spark, data_dir, "shop_orders").select("order_id", "order_status")
     chosen = orders.filter(F.col("order_status").isin("PENDING", "PROCESSING")).orderBy("order_id").limit(cap)
     return chosen.select("order_id", F.col("order_status").alias("old_status"), F.lit("CANCELLED").alias("new_status"))
+
+
+# Reference SQL (DuckDB, tables as views under their own names) stating what
+# the key checks and the cancellation step return.
+DUPLICATE_KEYS_SQL = """
+SELECT 'customers' AS table_name, 'primary_key' AS constraint_name, CAST(customer_id AS VARCHAR) AS key_value, COUNT(*) AS cnt
+FROM shop_customers WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'customers', 'unique_email', email, COUNT(*)
+FROM shop_customers WHERE email IS NOT NULL GROUP BY email HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'orders', 'primary_key', CAST(order_id AS VARCHAR), COUNT(*)
+FROM shop_orders WHERE order_id IS NOT NULL GROUP BY order_id HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'products', 'primary_key', CAST(item_id AS VARCHAR), COUNT(*)
+FROM shop_products WHERE item_id IS NOT NULL GROUP BY item_id HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'product_categories', 'primary_key', CAST(category_id AS VARCHAR), COUNT(*)
+FROM shop_categories WHERE category_id IS NOT NULL GROUP BY category_id HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'products_x_category', 'primary_key', CAST(item_id AS VARCHAR) || ',' || CAST(category_id AS VARCHAR), COUNT(*)
+FROM shop_product_links WHERE item_id IS NOT NULL AND category_id IS NOT NULL
+GROUP BY item_id, category_id HAVING COUNT(*) > 1
+"""
+
+DANGLING_REFERENCES_SQL = """
+SELECT 'orders' AS table_name, 'customer_id' AS fk_column, o.customer_id AS key_value
+FROM shop_orders o WHERE o.customer_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM shop_customers c WHERE c.customer_id = o.customer_id)
+UNION ALL
+SELECT 'orders', 'product_item_id', o.product_item_id
+FROM shop_orders o WHERE o.product_item_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM shop_products p WHERE p.item_id = o.product_item_id)
+UNION ALL
+SELECT 'products_x_category', 'item_id', l.item_id
+FROM shop_product_links l WHERE l.item_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM shop_products p WHERE p.item_id = l.item_id)
+UNION ALL
+SELECT 'products_x_category', 'category_id', CAST(l.category_id AS BIGINT)
+FROM shop_product_links l WHERE l.category_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM shop_categories c WHERE c.category_id = l.category_id)
+"""
+
+FIRST_CANCELLATION_SQL = """
+SELECT order_id, order_status AS old_status, 'CANCELLED' AS new_status
+FROM shop_orders WHERE order_status IN ('PENDING', 'PROCESSING')
+ORDER BY order_id LIMIT 1
+"""
