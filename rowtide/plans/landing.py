@@ -35,8 +35,9 @@ def land(parsed: DataFrame, root: str, batch: str) -> None:
     """
     parsed = parsed.persist()
     try:
+        per_hour = bronze.files_per_hour(parsed, F.col("_ingested_at"))
         for table in TABLES:
-            bronze.bronze_sink(bronze.bronze_rows(parsed, table), root, table, batch)
+            bronze.bronze_sink(bronze.bronze_rows(parsed, table), root, table, batch, per_hour)
         rejected = parsed.filter(F.col("error_code").isNotNull())
         dead = dlq.publish(rejected)
         (

@@ -41,14 +41,27 @@ def bronze_rows(parsed: DataFrame, table: str) -> DataFrame:
 
 
 def write_hourly(
-    df: DataFrame, path: str, ts: Column, batch: str, fmt: str = "parquet", drop: tuple[str, ...] = (), **options: str
+    df: DataFrame,
+    path: str,
+    ts: Column,
+    batch: str,
+    fmt: str = "parquet",
+    drop: tuple[str, ...] = (),
+    files_per_hour: int = 1,
+    **options: str,
 ) -> None:
     """Appends ``df`` under hour folders of ``ts`` and a ``batch=<batch>`` folder.
 
-    Partitions are overwritten dynamically, so a rerun of the same batch tag
-    replaces exactly its own folders.
+    Rows are hash-partitioned on the hour folder plus a deterministic spread of
+    ``files_per_hour`` buckets, so each hour gets that many files, written in
+    parallel, instead of one small file from every task. Partitions are
+    overwritten dynamically, so a rerun of the same batch tag replaces exactly
+    its own folders.
     """
-    out = df.withColumns(hour_folders(ts)).withColumn("batch", F.lit(batch)).drop(*drop)
+    out = df.withColumns(hour_folders(ts)).withColumn("batch", F.lit(batch))
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(max(1, files_per_hour)))
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, df.rdd.getNumPartitions())
+    out = out.repartition(tasks, *HOUR_PARTS, spread).drop(*drop)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -63,9 +76,15 @@ def bronze_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/bronze/{table}"
 
 
-def bronze_sink(rows: DataFrame, root: str, table: str, batch: str) -> None:
+def files_per_hour(df: DataFrame, ts: Column) -> int:
+    """Files per hour folder so that an hour's files are about one input split each."""
+    hours = df.select(F.date_trunc("hour", ts)).distinct().count()
+    return max(1, -(-df.rdd.getNumPartitions() // max(hours, 1)))
+
+
+def bronze_sink(rows: DataFrame, root: str, table: str, batch: str, per_hour: int = 1) -> None:
     """Writes Bronze rows of one table (Snappy Parquet, statistics on)."""
-    write_hourly(rows, bronze_path(root, table), F.col("_ingested_at"), batch, compression="snappy")
+    write_hourly(rows, bronze_path(root, table), F.col("_ingested_at"), batch, files_per_hour=per_hour, compression="snappy")
 
 
 def bronze_scan(spark: SparkSession, root: str, table: str) -> DataFrame:
