@@ -31,13 +31,10 @@ MARKS_SCHEMA = "topic string, partition int, high_offset bigint, batch bigint"
 
 
 def file_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """A table's Parquet files read as a stream, oldest file first."""
-    schema = tables.read_table(spark, data_dir, name).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")
-    )
+    """A table's Parquet files (``<name>*.parquet``) read as a stream, oldest file first."""
+    pattern = f"{data_dir.rstrip('/')}/{name}*.parquet"
+    schema = spark.read.parquet(pattern).schema
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(pattern)
 
 
 def kafka_stream(spark: SparkSession, servers: str, topics: list[str], max_offsets: int = 500) -> DataFrame:
