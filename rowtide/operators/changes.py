@@ -10,9 +10,11 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.operators.numbering import number_rows
+
 
 def ts_ntz(t: dt.datetime) -> Column:
     return F.lit(t.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
@@ -78,23 +80,9 @@ def stamp_audit(events: DataFrame, key: list[str], clock: Column, user: str) ->
     )
 
 
-def assign_keys(rows: DataFrame, order: list[Column], start: int = 1, out: str = "new_id", ranges: int | None = None) -> DataFrame:
-    """Consecutive ids from ``start`` in ``order``, with no single-partition step.
-
-    Rows are range-partitioned on the order, sorted inside each range and
-    numbered there; each range's first id is the number of rows in all earlier
-    ranges, taken from a table with one row per range.
-    """
-    spark = rows.sparkSession
-    n = ranges or spark.sparkContext.defaultParallelism
-    ranged = rows.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    ranged = ranged.withColumn("_rid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
-    counts = ranged.groupBy("_rid").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_rid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_rid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first"))
-    local = F.col("_mid") - F.shiftleft(F.col("_rid").cast("long"), 33)
-    numbered = ranged.join(F.broadcast(offsets), "_rid")
-    return numbered.withColumn(out, F.col("_first") + local + F.lit(start)).drop("_rid", "_mid", "_first")
+def assign_keys(rows: DataFrame, order: list[Column], start: int = 1, out: str = "new_id") -> DataFrame:
+    """Consecutive ids from ``start`` in ``order``, with no single-partition step."""
+    return number_rows(rows, [], order, out).withColumn(out, F.col(out) + F.lit(start))
 
 
 def advance_status(rows: DataFrame, steps: list[tuple[str, str]], cap: int, key: str = "order_id", status: str = "order_status") -> DataFrame:

@@ -13,7 +13,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -21,7 +21,8 @@ SESSION_CONF = {
 }
 
 
-_SHIPPED: set[str] = set()
+# Archives by application; each folder goes when the process ends.
+_SHIPPED: dict[str, tempfile.TemporaryDirectory] = {}
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -35,8 +36,8 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     pkg = os.path.dirname(os.path.abspath(__file__))
-    folder = tempfile.mkdtemp(prefix="rowtide-pkg-")
-    archive = os.path.join(folder, "rowtide.zip")
+    folder = tempfile.TemporaryDirectory(prefix="rowtide-pkg-")
+    archive = os.path.join(folder.name, "rowtide.zip")
     with zipfile.ZipFile(archive, "w") as z:
         for base, _, files in os.walk(pkg):
             for f in files:
@@ -44,7 +45,7 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(base, f)
                     z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
     sc.addPyFile(archive)
-    _SHIPPED.add(app)
+    _SHIPPED[app] = folder
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -59,17 +60,17 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables and checkpoints.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when neither is set, as in a local test session, a private folder is
-    made and registered as the checkpoint folder.
+    Only a local session, whose executors share this machine's disk, may leave
+    both unset; it gets a private folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
+        if not context.master.startswith("local[") and context.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="rowtide-")
-        spark.sparkContext.setCheckpointDir(root)
-    elif spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -79,3 +80,16 @@ def run_folder(spark: SparkSession, job: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written below the shared folder and read back.
+
+    Later steps then start from files that every executor can read: a lost
+    executor costs only its running tasks, and rows numbered or sampled while
+    writing never change.
+    """
+    spark = configure(df.sparkSession)
+    path = f"{run_folder(spark, job)}/table"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
