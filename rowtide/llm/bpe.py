@@ -38,6 +38,8 @@ class ByteBpe:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        #: The narrowest type that holds every id.
+        self.id_type = "<u2" if max(ranks.values()) < 1 << 16 else "<u4"
         self.width = np.zeros(max(ranks.values()) + 1, np.int64)
         for token, rank in ranks.items():
             self.width[rank] = len(token)

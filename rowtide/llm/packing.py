@@ -25,6 +25,7 @@ from rowtide.operators.numbering import number_rows
 from rowtide.session import stored
 from rowtide.sources.tables import read_table
 
+PACKED = ("doc_id", "piece", "start", "length", "sequence_id", "offset")
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
@@ -41,14 +42,26 @@ def _cut(batches: Iterable[pa.RecordBatch], ranks: str, most: int, end: int) ->
             head = (sizes - (number - 1) * most)[doc]
             start = np.where(piece == 0, 0, head + (piece - 1) * most)
             length = np.where(piece == 0, head, most)
-            offsets = np.append(first[doc] + start, first[-1]) * 4
-            binary = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(doc), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(ids.astype("<u4"))])
             yield pa.record_batch(
-                [part.column("doc_id").take(pa.array(doc)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length), binary.cast(pa.binary())],
+                [part.column("doc_id").take(pa.array(doc)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length), _binary(ids.astype(bpe.id_type), np.append(first[doc] + start, first[-1]))],
                 names=["doc_id", "piece", "start", "length", "ids"],
             )
 
 
+def _binary(ids: np.ndarray, first: np.ndarray) -> pa.Array:
+    offsets = (first * ids.itemsize).astype(np.int64)
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(first) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(ids)]).cast(pa.binary())
+
+
+def _widen(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turns the token ids that moved between steps into 32-bit ones."""
+    for batch in batches:
+        ids, length = batch.column("ids").to_pylist(), batch.column("length").to_numpy()
+        width = len(ids[0]) // int(length[0]) if ids else 4
+        wide = _binary(np.frombuffer(b"".join(ids), f"<u{width}").astype("<u4"), np.concatenate(([0], np.cumsum(length))))
+        yield pa.record_batch([*(batch.column(k) for k in PACKED), wide], names=[*PACKED, "ids"])
+
+
 def plan_sequences(counts: dict[int, int], room: tuple[float, float, float], weights: tuple[float, float, float] = (1.0, 0.0, 0.0), rule: str = "norm") -> list[tuple[int, int, int, int, int]]:
     """Places pieces, given as {length: count}, from long to short.
 
@@ -130,7 +143,8 @@ def pack_documents(
     plan = plan[np.lexsort((plan[:, 1], plan[:, 0]))]
     ranked = number_rows(cut.drop("ids"), ["length"], [F.col("_key")], "_rank")
     placed = ranked.mapInArrow(partial(_place, plan=docs.sparkSession.sparkContext.broadcast(plan)), "doc_id long, piece int, start long, length long, _key long, sequence_id long, offset long")
-    return placed.join(cut.select("_key", "ids"), "_key").drop("_key")
+    packed = placed.join(cut.select("_key", "ids"), "_key").select(*PACKED, "ids")
+    return packed.mapInArrow(_widen, packed.schema)
 
 
 def rank_file() -> str:
