@@ -26,8 +26,8 @@ KINDS = ("email", "ip", "card", "phone")
 SPANS = "doc_id long, spans array<struct<kind:string,start:long,end:long,rule:boolean>>"
 #: Tokens that one entity has at most.
 LONGEST = 16
-#: Texts and stretches that the random field is trained on, at most.
-SAMPLE_TEXTS, SAMPLE_STRETCHES = 1000, 600
+#: Texts that are looked through for training examples, about, and stretches used, at most.
+SAMPLE_TEXTS, SAMPLE_STRETCHES = 5000, 600
 TURNS, RATE = 8, 0.2
 #: Log-odds by which a span has to beat the same tokens without an entity.
 MARGIN = 6.0
@@ -215,8 +215,10 @@ def find_personal_data(docs: DataFrame, field: SpanField | None = None) -> DataF
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text"))
     if field is None:
-        sample = rows.filter(F.col("text").rlike("[0-9@]") & (F.length("text") <= 20_000)).orderBy(F.xxhash64("text"), "text").select("text").limit(SAMPLE_TEXTS)
-        field = train([r["text"] for r in sample.collect()])
+        share = SAMPLE_TEXTS / max(rows.count(), 1)
+        drawn = rows.select("text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)).alias("draw")).filter(F.col("draw") < share * 1_000_000)
+        sample = drawn.filter(F.col("text").rlike("[0-9@]") & (F.length("text") <= 20_000)).collect()
+        field = train([r["text"] for r in sorted(sample, key=lambda r: (r["draw"], r["text"]))])
     return rows.mapInArrow(partial(_find, model=docs.sparkSession.sparkContext.broadcast(field)), SPANS)
 
 
