@@ -287,53 +287,6 @@ def _emit(v: Any, out: list[str]) -> None:
         raise AvroError(f"cannot serialise {type(v).__name__}")
 
 
-def decode_batches(batches):
-    """``mapInArrow`` body: (key columns, body, schema_json) -> (key columns, json, error)."""
-    import pyarrow as pa
-
-    cache: dict[str, Reader | AvroError] = {}
-    for batch in batches:
-        cols = batch.to_pydict()
-        bodies = cols["body"]
-        schemas = cols["schema_json"]
-        texts: list[str | None] = []
-        errors: list[str | None] = []
-        for body, schema_json in zip(bodies, schemas):
-            if body is None or schema_json is None:
-                texts.append(None)
-                errors.append("no body or writer schema")
-                continue
-            reader = cache.get(schema_json)
-            if reader is None:
-                try:
-                    reader = compile_schema(json.loads(schema_json))
-                except Exception as e:  # a broken registry entry rejects its messages
-                    reader = AvroError(f"bad writer schema: {e}")
-                cache[schema_json] = reader
-            if isinstance(reader, AvroError):
-                texts.append(None)
-                errors.append(str(reader))
-                continue
-            try:
-                texts.append(to_json_text(decode(reader, body)))
-                errors.append(None)
-            except (AvroError, KeyError, ValueError, TypeError, IndexError, struct.error) as e:
-                texts.append(None)
-                errors.append(f"{type(e).__name__}: {e}")
-        out = {k: v for k, v in cols.items() if k not in ("body", "schema_json")}
-        out["avro_json"] = texts
-        out["avro_error"] = errors
-        yield pa.RecordBatch.from_pydict(out, schema=_out_schema(batch.schema))
-
-
-def _out_schema(in_schema):
-    import pyarrow as pa
-
-    fields = [f for f in in_schema if f.name not in ("body", "schema_json")]
-    fields += [pa.field("avro_json", pa.string()), pa.field("avro_error", pa.string())]
-    return pa.schema(fields)
-
-
 # Encoding, used to build Avro frames in tests and in the snapshot emitter.
 
 

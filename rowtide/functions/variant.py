@@ -66,7 +66,8 @@ def is_empty(v: Column, k: Column) -> Column:
         .when(k == "object", F.size(F.try_variant_get(v, "$", "map<string,variant>")) == 0)
         .when(k == "array", F.size(F.try_variant_get(v, "$", "array<variant>")) == 0)
         .when(k == "string", F.try_variant_get(v, "$", "string") == "")
-        .when(k.isin("integer", "decimal"), F.try_variant_get(v, "$", "decimal(38,10)") == 0)
+        # A number too wide for the cast isn't zero.
+        .when(k.isin("integer", "decimal"), F.coalesce(F.try_variant_get(v, "$", "decimal(38,10)") == 0, F.lit(False)))
         .when(k == "double", F.try_variant_get(v, "$", "double") == 0.0)
         .when(k == "boolean", ~F.try_variant_get(v, "$", "boolean"))
         .otherwise(False)

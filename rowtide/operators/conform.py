@@ -55,7 +55,7 @@ def _number(v: Column, k: Column) -> Column:
 def _scaled_struct(v: Column, k: Column) -> Column:
     """The integer in a ``{"scale": 0, "value": <base64>}`` object, else null."""
     return F.when(
-        (k == "object") & (F.try_variant_get(v, "$.scale", "string") == "0"),
+        (k == "object") & (V.kind(F.try_variant_get(v, "$.scale", "variant")) == "integer") & (F.try_variant_get(v, "$.scale", "long") == 0),
         binary.base64_signed_integer(F.try_variant_get(v, "$.value", "string")),
     )
 
@@ -72,7 +72,7 @@ def convert(v: Column, k: Column, num: Column, kind: str) -> Column:
             "timestamp": (_MICROS_MIN, _MICROS_MAX),
         }[kind]
         whole = F.when((num == F.floor(num)) & num.between(lo, hi), num.cast("long"))
-        n = F.coalesce(whole, _scaled_struct(v, k))
+        n = whole if kind == "timestamp" else F.coalesce(whole, _scaled_struct(v, k))
         if kind == "long":
             return n
         if kind == "int":

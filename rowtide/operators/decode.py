@@ -127,9 +127,10 @@ def _parse_json_text(text: Column) -> tuple[Column, Column]:
     start with '}', and an array wrapper catches text starting with '}'.
     Together they accept exactly one value.
     """
-    wrapped = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "variant")
+    strict = {"allowSingleQuotes": "false"}
+    wrapped = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "variant", strict)
     value = F.variant_get(wrapped, "$.v", "variant")
-    in_array = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "variant")
+    in_array = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "variant", strict)
     single = F.size(F.try_variant_get(in_array, "$", "array<variant>")) == 1
     ok = value.isNotNull() & F.coalesce(single, F.lit(False))
     return value, ok

@@ -36,7 +36,7 @@ def _violations(spec: TableSpec, present: set[str]) -> list[Column]:
         if c.max_bytes is not None:
             out.append(hit(F.octet_length(col) > c.max_bytes, "max_length"))
         if c.width is not None:
-            out.append(hit(F.abs(col) >= 10**c.width, "numeric_width"))
+            out.append(hit((col >= 10**c.width) | (col <= -(10**c.width)), "numeric_width"))
         if c.name in spec.allowed:
             out.append(hit(~col.isin(*spec.allowed[c.name]), "allowed_values"))
     return out

@@ -27,17 +27,31 @@ KEY = D.MESSAGE_KEY
 OUTCOME_SCHEMA = "topic string, partition int, offset bigint, table_name string, accepted boolean, op string, error_code string, ingested_at timestamp"
 
 
+def first_attempt(spark: SparkSession, root: str, batch: str) -> bool:
+    """Marks a batch as begun; false if an earlier attempt had begun it."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/_begun/{batch}")
+    files = mark.getFileSystem(spark._jsc.hadoopConfiguration())
+    return not files.exists(mark) and files.mkdirs(mark)
+
+
 def land(parsed: DataFrame, root: str, batch: str) -> None:
     """Writes one parsed batch: Bronze per table, dead letters and the outcome log.
 
-    The batch is persisted for its several writes; every write replaces only
-    folders of this batch tag, so repeating it is harmless.
+    The batch is persisted for its several writes. A batch tag's first attempt
+    only adds files; a repeated one replaces the folders of its own tag. Accepted
+    rows of tables without a declared shape land in ``undeclared`` with their
+    image as JSON text.
     """
+    replay = not first_attempt(parsed.sparkSession, root, batch)
     parsed = parsed.persist()
     try:
         per_hour = bronze.files_per_hour(parsed, F.col("_ingested_at"))
         for table in TABLES:
-            bronze.bronze_sink(bronze.bronze_rows(parsed, table), root, table, batch, per_hour)
+            bronze.bronze_sink(bronze.bronze_rows(parsed, table), root, table, batch, per_hour, replay)
+        others = parsed.filter(F.col("error_code").isNull() & ~F.col("table_name").isin(*TABLES)).select(
+            "topic", "table_name", F.to_json("image").alias("image"), "_op", "_ingested_at", F.col("partition").alias("_partition"), F.col("offset").alias("_offset")
+        )
+        others.withColumn("batch", F.lit(batch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{root}/undeclared")
         rejected = parsed.filter(F.col("error_code").isNotNull())
         dead = dlq.publish(rejected)
         (
@@ -89,50 +103,30 @@ def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_archive(rows: DataFrame, root: str, batch: str) -> None:
-    """JSON objects under dlq/<table>/year=/month=/day=/hour= of the archive time."""
-    out = rows.select(
-        "topic",
-        "error_reason",
-        "raw_value",
-        dlq.iso_utc(F.col("archived_at")).alias("archived_at"),
-        "raw_base64",
-        "partition",
-        "offset",
-        "table_name",
-        F.col("archived_at").alias("_at"),
-    )
-    for t in TABLES:
-        part = out.filter(F.col("table_name") == t).drop("table_name")
-        bronze.write_hourly(
-            part, f"{root}/dlq/{t}", F.col("_at"), batch, fmt="json", drop=("_at",), ignoreNullFields="false"
+    """JSON objects under dlq/<table>/year=/month=/day=/hour= of the archive time, and a log of what they hold.
+
+    Tables are those that occur; there are as many as topics.
+    """
+    replay = not first_attempt(rows.sparkSession, root, batch)
+    log = rows.withColumn("batch", F.lit(batch))
+    log.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{root}/archived")
+    kept = rows.sparkSession.read.schema(log.schema).parquet(f"{root}/archived").filter(F.col("batch") == batch)
+    for (table,) in kept.select("table_name").distinct().collect():
+        part = kept.filter(F.col("table_name") == table).select(
+            "topic", "error_reason", "raw_value", dlq.iso_utc(F.col("archived_at")).alias("archived_at"), F.col("archived_at").alias("_at")
         )
+        bronze.write_hourly(part, f"{root}/dlq/{table}", F.col("_at"), batch, fmt="json", drop=("_at",), replay=replay, ignoreNullFields="false")
 
 
-ARCHIVE_JSON = "topic string, error_reason string, raw_value string, archived_at string, raw_base64 string, partition int, offset bigint"
+ARCHIVED = "topic string, partition int, offset bigint, table_name string, error_reason string, raw_value string, raw_base64 string, archived_at timestamp"
 
 
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
-    parts = []
-    for t in TABLES:
-        df = spark.read.schema(ARCHIVE_JSON + ", year string, month string, day string, hour string, batch string").json(
-            f"{root}/dlq/{t}"
-        )
-        parts.append(df.withColumn("table_name", F.lit(t)))
-    df = reduce(DataFrame.unionByName, parts)
-    return df.select(
-        "topic",
-        "partition",
-        "offset",
-        "table_name",
-        "error_reason",
-        "raw_value",
-        "raw_base64",
-        F.to_timestamp("archived_at").alias("archived_at"),
-    )
+    return spark.read.schema(ARCHIVED + ", batch string").parquet(f"{root}/archived").drop("batch")
 
 
 def dlq_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archives each distinct dead letter as JSON and returns the archive read back."""
+    """Archives each distinct dead letter as JSON and returns the archive's log."""
     configure(spark)
     root = run_folder(spark, "dlq_archive")
     write_archive(_archive(spark, data_dir), root, "full")
@@ -235,12 +229,12 @@ def materialize(spark: SparkSession, df: DataFrame, name: str, schema: str | Non
     """Rebuilds ``df`` in full as ``<schema>.<name>``.
 
     The schema name is trimmed and used without prefix; with no schema the
-    current database is used.
+    current database is used. Only the table's files lie below ``location``.
     """
     db = schema.strip() if schema is not None and schema.strip() else spark.catalog.currentDatabase()
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{location}/{db}.db'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
     full = f"`{db}`.`{name}`"
-    df.write.mode("overwrite").format("parquet").saveAsTable(full)
+    df.write.mode("overwrite").format("parquet").option("path", f"{location}/{db}/{name}").saveAsTable(full)
     return full
 
 
@@ -263,16 +257,12 @@ def merge_latest(current: DataFrame, changes: DataFrame, key: list[str], columns
     """Upserts the newest change per key into a current-state table.
 
     ``current`` rows carry their version in ``last_seen_at``; a winning delete
-    removes the key, any other winning change replaces or adds it.
+    removes the key, any other winning change replaces or adds it. At equal times
+    the change wins. A null key is a key like any other.
     """
-    newest = silver.latest_by_key(changes, key)
-    incoming = newest.select(*columns, F.col("_ingested_at").alias("last_seen_at"), "_op")
-    keep = current.join(incoming.select(*key, F.col("last_seen_at").alias("_new_at")), key, "left")
-    kept = keep.filter(F.col("_new_at").isNull() | (F.col("last_seen_at") > F.col("_new_at"))).drop("_new_at")
-    winners = incoming.join(current.select(*key, F.col("last_seen_at").alias("_old_at")), key, "left")
-    winners = winners.filter(F.col("_old_at").isNull() | (F.col("last_seen_at") >= F.col("_old_at")))
-    added = winners.filter(F.col("_op") != "delete").drop("_op", "_old_at")
-    return kept.unionByName(added)
+    rows = [*columns, "_ingested_at", "_op", *silver.VERSION[1:]]
+    stored = current.withColumnsRenamed({"last_seen_at": "_ingested_at"}).withColumns({"_op": F.lit("r"), "partition": F.lit(-1), "offset": F.lit(-1).cast("long")})
+    return silver.current_state(stored.select(*rows).unionByName(changes.select(*rows)), key, columns)
 
 
 def silver_incremental_merge(spark: SparkSession, data_dir: str, cutoff: dt.datetime = CUTOFF) -> DataFrame:
@@ -286,7 +276,7 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str, cutoff: dt.date
     changes = recs.filter(F.col("_ingested_at") >= t).withColumnRenamed("quantity", "current_stock")
     columns = ["item_id", "product_name", "current_stock", "unit_price", "created_at", "created_by", "modified_at", "modified_by"]
     merged = merge_latest(spark.table(full), changes, ["item_id"], columns).checkpoint(eager=True)
-    merged.write.mode("overwrite").format("parquet").saveAsTable(full)
+    materialize(spark, merged, "stg_products", SILVER_DATABASE + "_merge", f"{root}/merged")
     return spark.table(full)
 
 

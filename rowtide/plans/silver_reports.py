@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.operators import checks
+from rowtide.plans import landing
 from rowtide.plans.common import model, models
+from rowtide.session import run_folder
 
 
 def stg_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +44,9 @@ def duplicate_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checks.list_columns(spark, stg_customers(spark, data_dir))
+    """Columns of the customers table, as the catalog has them once it is stored."""
+    stored = landing.materialize(spark, stg_customers(spark, data_dir), "stg_customers", landing.SILVER_DATABASE, run_folder(spark, "silver_columns"))
+    return checks.list_columns(spark, spark.table(stored))
 
 
 def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,22 +48,23 @@ def write_hourly(
     fmt: str = "parquet",
     drop: tuple[str, ...] = (),
     files_per_hour: int = 1,
+    replay: bool = True,
     **options: str,
 ) -> None:
     """Appends ``df`` under hour folders of ``ts`` and a ``batch=<batch>`` folder.
 
     Rows are hash-partitioned on the hour folder plus a deterministic spread of
     ``files_per_hour`` buckets, so each hour gets that many files, written in
-    parallel, instead of one small file from every task. Partitions are
-    overwritten dynamically, so a rerun of the same batch tag replaces exactly
-    its own folders.
+    parallel, instead of one small file from every task. A ``replay`` overwrites
+    partitions dynamically, so it replaces exactly the folders of its own batch
+    tag; a first attempt only appends, which spares a commit per folder.
     """
     out = df.withColumns(hour_folders(ts)).withColumn("batch", F.lit(batch))
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(max(1, files_per_hour)))
     tasks = max(df.sparkSession.sparkContext.defaultParallelism, df.rdd.getNumPartitions())
     out = out.repartition(tasks, *HOUR_PARTS, spread).drop(*drop)
     (
-        out.write.mode("overwrite")
+        out.write.mode("overwrite" if replay else "append")
         .option("partitionOverwriteMode", "dynamic")
         .options(**options)
         .partitionBy(*HOUR_PARTS, "batch")
@@ -82,9 +83,9 @@ def files_per_hour(df: DataFrame, ts: Column) -> int:
     return max(1, -(-df.rdd.getNumPartitions() // max(hours, 1)))
 
 
-def bronze_sink(rows: DataFrame, root: str, table: str, batch: str, per_hour: int = 1) -> None:
+def bronze_sink(rows: DataFrame, root: str, table: str, batch: str, per_hour: int = 1, replay: bool = True) -> None:
     """Writes Bronze rows of one table (Snappy Parquet, statistics on)."""
-    write_hourly(rows, bronze_path(root, table), F.col("_ingested_at"), batch, files_per_hour=per_hour, compression="snappy")
+    write_hourly(rows, bronze_path(root, table), F.col("_ingested_at"), batch, files_per_hour=per_hour, replay=replay, compression="snappy")
 
 
 def bronze_scan(spark: SparkSession, root: str, table: str) -> DataFrame:

@@ -7,11 +7,9 @@ The ingest clock is the message timestamp, so how rows fall into micro-batches
 never changes a value.
 
 Exact copies of a message (same topic, partition and offset) are dropped within
-a micro-batch, and across micro-batches by each topic partition's committed
-offset high-water mark: like a Kafka consumer, a partition's messages arrive in
-offset order, so an offset at or below the mark was consumed by an earlier batch.
-The marks are one row per topic partition, so this state never grows with the
-data.
+a micro-batch, and across micro-batches by comparing with the positions that
+earlier batches landed. Messages may arrive in any order. Copies share their
+timestamp, so only positions from the batch's own time span are read.
 """
 
 from __future__ import annotations
@@ -22,12 +20,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.operators import decode as D
 from rowtide.operators import dlq, ingest
+from rowtide.operators.silver import latest_by_key
 from rowtide.plans import landing
 from rowtide.session import configure, run_folder
 from rowtide.sources import tables
 
 KEY = D.MESSAGE_KEY
-MARKS_SCHEMA = "topic string, partition int, high_offset bigint, batch bigint"
+POSITIONS = "topic string, partition int, offset bigint, timestamp timestamp, batch bigint"
+
+
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """A Parquet folder, or nothing before its first batch is written."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        return None
+    return spark.read.schema(schema).parquet(path)
 
 
 def file_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
@@ -37,67 +44,59 @@ def file_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(pattern)
 
 
-def kafka_stream(spark: SparkSession, servers: str, topics: list[str], max_offsets: int = 500) -> DataFrame:
-    """The change topics from the earliest offset (needs the Kafka connector)."""
+def kafka_stream(spark: SparkSession, servers: str, topics: list[str], flush_rows: int = 500, flush_after: str = "30s") -> DataFrame:
+    """The change topics from the earliest offset (needs the Kafka connector).
+
+    A batch starts once ``flush_rows`` messages wait or ``flush_after`` has
+    passed, whichever is first, and takes all that wait.
+    """
     return (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", ",".join(topics))
         .option("startingOffsets", "earliest")
         .option("includeHeaders", "true")
-        .option("maxOffsetsPerTrigger", max_offsets)
+        .option("minOffsetsPerTrigger", flush_rows)
+        .option("maxTriggerDelay", flush_after)
         .load()
     )
 
 
-class OffsetMarks:
-    """Committed high-water offsets per topic partition, one folder per batch."""
+class LandedPositions:
+    """Positions of landed messages, one folder per batch, sorted by message time."""
 
     def __init__(self, root: str):
-        self.path = f"{root}/_offset_marks"
-
-    def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        try:
-            marks = spark.read.schema(MARKS_SCHEMA).parquet(self.path)
-        except Exception as e:  # no batch committed yet
-            if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
-                raise
-            return spark.createDataFrame([], MARKS_SCHEMA).drop("batch")
-        return marks.filter(F.col("batch") < batch_id).groupBy("topic", "partition").agg(
-            F.max("high_offset").alias("high_offset")
-        )
+        self.path = f"{root}/_positions"
 
     def unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        marks = self.before(batch.sparkSession, batch_id)
-        joined = batch.join(F.broadcast(marks), ["topic", "partition"], "left")
-        fresh = joined.filter(F.col("high_offset").isNull() | (F.col("offset") > F.col("high_offset")))
-        return fresh.drop("high_offset").dropDuplicates(KEY)
+        """The distinct messages of a batch that no earlier batch has landed."""
+        fresh = batch.dropDuplicates(KEY)
+        first, last = batch.agg(F.min("timestamp"), F.max("timestamp")).first()
+        earlier = read_if_written(batch.sparkSession, self.path, POSITIONS)
+        if earlier is None or first is None:
+            return fresh
+        span = earlier.filter((F.col("batch") < batch_id) & F.col("timestamp").between(first, last))
+        return fresh.join(span.select(*KEY), KEY, "left_anti").select(*batch.columns)
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        marks = batch.groupBy("topic", "partition").agg(F.max("offset").alias("high_offset"))
-        (
-            marks.withColumn("batch", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(self.path)
-        )
+        rows = batch.select(*KEY, "timestamp").sortWithinPartitions("timestamp").withColumn("batch", F.lit(batch_id).cast("long"))
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.path)
 
 
 class IngestWriter:
-    """``foreachBatch`` body of the streaming ingest: decode, land, then mark offsets."""
+    """``foreachBatch`` body of the streaming ingest: decode, land, then note the positions."""
 
     def __init__(self, schemas: DataFrame, root: str, stream_id: str):
         self.schemas = schemas
         self.root = root
         self.stream_id = stream_id
-        self.marks = OffsetMarks(root)
+        self.landed = LandedPositions(root)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = self.marks.unseen(batch, batch_id).persist()
+        fresh = self.landed.unseen(batch, batch_id).persist()
         try:
             landing.land(ingest.parse(fresh, self.schemas), self.root, f"{self.stream_id}-{batch_id:012d}")
-            self.marks.commit(fresh, batch_id)
+            self.landed.commit(fresh, batch_id)
         finally:
             fresh.unpersist()
 
@@ -133,13 +132,13 @@ class ArchiveWriter:
     def __init__(self, root: str, stream_id: str):
         self.root = root
         self.stream_id = stream_id
-        self.marks = OffsetMarks(root)
+        self.landed = LandedPositions(root)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = self.marks.unseen(batch, batch_id).persist()
+        fresh = self.landed.unseen(batch, batch_id).persist()
         try:
             landing.write_archive(dlq.archive_rows(fresh), self.root, f"{self.stream_id}-{batch_id:012d}")
-            self.marks.commit(fresh, batch_id)
+            self.landed.commit(fresh, batch_id)
         finally:
             fresh.unpersist()
 
@@ -220,36 +219,43 @@ STATE_COLUMNS = [
 ]
 
 
+VERSIONS = (
+    "item_id bigint, product_name string, current_stock int, unit_price decimal(10,2), created_at timestamp_ntz, created_by string, "
+    "modified_at timestamp_ntz, modified_by string, last_seen_at timestamp, _partition int, _offset bigint, _deleted boolean, v bigint"
+)
+
+
 class CurrentStateWriter:
     """``foreachBatch`` body keeping a current-state table of products.
 
     The table is stored in versions, one folder per micro-batch; each batch
-    reads the previous version, keeps per item the newest record by
+    reads the previous version and keeps per item the newest record by
     (_ingested_at, partition, offset) among the stored row and the batch's
-    records, drops items whose newest record is a delete, and writes the next
-    version. Replaying a batch rewrites the same version.
+    records. Deleted items stay as marked rows, so that an older record arriving
+    later can't bring them back; ``current`` leaves them out. Replaying a batch
+    rewrites the same version.
     """
 
     def __init__(self, schemas: DataFrame, root: str):
         self.schemas = schemas
         self.path = f"{root}/current"
 
-    def previous(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        try:
-            versions = spark.read.parquet(self.path)
-        except Exception as e:
-            if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
-                raise
-            return None
-        last = versions.filter(F.col("v") < batch_id).agg(F.max("v")).first()[0]
-        if last is None:
-            return None
-        return versions.filter(F.col("v") == last).drop("v")
+    def version(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
+        """The last version, or the last one before a batch."""
+        versions = read_if_written(spark, self.path, VERSIONS)
+        if versions is not None and before is not None:
+            versions = versions.filter(F.col("v") < before)
+        last = None if versions is None else versions.agg(F.max("v")).first()[0]
+        return None if last is None else versions.filter(F.col("v") == last).drop("v")
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        last = self.version(spark)
+        rows = spark.createDataFrame([], VERSIONS) if last is None else last
+        return rows.filter("NOT _deleted").select(*STATE_COLUMNS, "last_seen_at")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         recs = ingest.records(batch.filter(F.col("topic") == "cdc.APP.PRODUCTS"), self.schemas, "products")
-        incoming = recs.select(
+        rows = recs.select(
             *[F.col(c) for c in STATE_COLUMNS if c != "current_stock"],
             F.col("quantity").alias("current_stock"),
             F.col("_ingested_at").alias("last_seen_at"),
@@ -257,15 +263,11 @@ class CurrentStateWriter:
             F.col("offset").alias("_offset"),
             (F.col("_op") == "delete").alias("_deleted"),
         )
-        prev = self.previous(spark, batch_id)
-        if prev is not None:
-            incoming = incoming.unionByName(prev.withColumn("_deleted", F.lit(False)))
-        w = Window.partitionBy("item_id").orderBy(
-            F.col("last_seen_at").desc(), F.col("_partition").desc(), F.col("_offset").desc()
-        )
-        newest = incoming.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1 AND NOT _deleted")
-        out = newest.drop("_rn", "_deleted").withColumn("v", F.lit(batch_id).cast("long"))
-        out = out.checkpoint(eager=True)
+        previous = self.version(batch.sparkSession, batch_id)
+        if previous is not None:
+            rows = rows.unionByName(previous)
+        newest = latest_by_key(rows, ["item_id"], ["last_seen_at", "_partition", "_offset"])
+        out = newest.withColumn("v", F.lit(batch_id).cast("long")).checkpoint(eager=True)
         out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("v").parquet(self.path)
 
 
@@ -282,6 +284,4 @@ def stream_current_products(spark: SparkSession, data_dir: str) -> DataFrame:
         .start()
     )
     q.awaitTermination()
-    versions = spark.read.parquet(writer.path)
-    last = versions.agg(F.max("v")).first()[0]
-    return versions.filter(F.col("v") == last).select(*STATE_COLUMNS, "last_seen_at")
+    return writer.current(spark)

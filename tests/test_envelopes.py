@@ -14,43 +14,45 @@ TS = dt.datetime(2025, 1, 1, 0, 0, 0)
 MSG_SCHEMA = "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp, headers array<struct<key:string,value:binary>>"
 REGISTRY_SCHEMA = "schema_id long, subject string, version int, schema_json string, registered_at timestamp"
 
-# Made-up change messages for the test: (value bytes, expected code, expected reason prefix, expected _op).
-CASES = [
-    (b'{"op":"r","after":{"CUSTOMER_ID":1,"FIRST_NAME":"Alice"}}', None, None, "r"),
-    (b'{"op":"c","after":{"CUSTOMER_ID":2,"FIRST_NAME":"Bob"}}', None, None, "c"),
-    (b'{"op":"u","before":{"CUSTOMER_ID":3},"after":{"CUSTOMER_ID":3,"FIRST_NAME":"Updated"}}', None, None, "u"),
-    (b'{"op":"d","before":{"CUSTOMER_ID":4,"FIRST_NAME":"Deleted"},"after":null}', None, None, "delete"),
-    (b'{"after":{"CUSTOMER_ID":5}}', None, None, "r"),
-    (b'{"op":"x","after":{"CUSTOMER_ID":6}}', None, None, "x"),
-    (b'{"op":"c","after":{"CUSTOMER_ID":null}}', None, None, "c"),
-    (None, "null_value", "null message value", None),
-    (b"not-valid-json-or-avro", "parse_error", "ParseError: ", None),
-    (b"this is not json at all }{", "parse_error", "ParseError: ", None),
-    (b'{"op":"c","after":null,"before":null}', "missing_after", "no 'after' payload for op='c'", None),
-    (b'{"op":"d","after":null,"before":null}', "missing_before", "delete op missing 'before' payload", None),
-    (b"[1, 2, 3]", "not_object", "envelope is not a dict (got list)", None),
-    (b'"just a string"', "not_object", "envelope is not a dict (got str)", None),
-    (b"42", "not_object", "envelope is not a dict (got int)", None),
-    (b"1.5", "not_object", "envelope is not a dict (got float)", None),
-    (b"null", "not_object", "envelope is not a dict (got NoneType)", None),
-    (b"", "parse_error", "ParseError: ", None),
-    (bytes.fromhex("0000000001DEADBEEF"), "parse_error", "ParseError: ", None),
-    (b'{"op":"x","after":null}', "missing_after", "no 'after' payload for op='x'", None),
-    (b'{"op":"c","after":{}}', "missing_after", "no 'after' payload for op='c'", None),
-    (b'{"schema":{},"payload":{"op":"c"}}', "missing_after", "no 'after' payload for op='None'", None),
-    (b'{"op":"c","after":5}', "bad_payload", None, None),
-    (b'{"op":"c","after":{"CUSTOMER_ID":1}} trailing', "parse_error", "ParseError: ", None),
-    (b'{"op":"c","after":{"CUSTOMER_ID":1}}]', "parse_error", "ParseError: ", None),
-    (b'{"op":"c","after":{"CUSTOMER_ID":1}}}', "parse_error", "ParseError: ", None),
-    (b'{"op":"c","after":{"CUSTOMER_ID":1}}  \n', None, None, "c"),
-    (b'{"op":"c","after":{"NAME":"\xff\xfe broken"}}', "parse_error", "ParseError: ", None),
-    (b'{"op":"c","op":"u","after":{"CUSTOMER_ID":7}}', None, None, "u"),
-    (b'{"op":"u","after":{"CUSTOMER_ID":NaN}}', "bad_payload", None, None),
-    (b'{"op":"u","after":{"CUSTOMER_ID":1.5}}', "bad_payload", None, None),
-    (b'{"op":"u","after":{"CUSTOMER_ID":"12"}}', "bad_payload", None, None),
-    (b'{"op":"u","after":{"customer_id":8,"Email":"a@b"}}', None, None, "u"),
-    (b'{"op":"c","after":{"CUSTOMER_ID":{"scale":0,"value":"BWM="}}}', None, None, "c"),
-]
+def _change(**envelope):
+    return json.dumps(envelope).encode()
+
+
+def _lamp(**fields):
+    """An invented product image; ``fields`` replace its own."""
+    return {"ITEM_ID": 9001, "PRODUCT_NAME": "Lámpa", "QUANTITY": 4} | fields
+
+
+# Values that count as no image, and values that are an image of the wrong kind.
+EMPTY = [None, {}, [], "", 0, 0.0, False]
+MISSHAPEN = [[_lamp()], "lamp", 7, -0.5, True, 10**32]
+
+
+def _cases():
+    """(value, error code, start of the reason, landed op), built from the rules in their order. All input is invented."""
+    yield None, "null_value", "null message value", None
+    for text in (b"", b"lamp", b"{", _change(op="u", after=_lamp())[:-1], b"{'op': 'u', 'after': {'ITEM_ID': 1}}", b"\x00\x00"):
+        yield text, "parse_error", "ParseError: ", None
+    for tail in (b"]", b"}", b",", b" {}", b"0"):
+        yield _change(op="u", after=_lamp()) + tail, "parse_error", "ParseError: ", None
+    yield _change(op="u", after=_lamp()).replace(b"4", b'"\xc3("'), "parse_error", "ParseError: ", None
+    for value, name in (([_lamp()], "list"), ("lamp", "str"), (-3, "int"), (2.25, "float"), (False, "bool"), (None, "NoneType")):
+        yield json.dumps(value).encode(), "not_object", f"envelope is not a dict (got {name})", None
+    for nothing in EMPTY:
+        yield _change(op="d", before=nothing, after=_lamp()), "missing_before", "delete op missing 'before' payload", None
+        yield _change(op="u", before=_lamp(), after=nothing), "missing_after", "no 'after' payload for op='u'", None
+    yield _change(before=_lamp()), "missing_after", "no 'after' payload for op='None'", None
+    for image in MISSHAPEN:
+        yield _change(op="d", before=image), "bad_payload", None, None
+        yield _change(op="c", after=image), "bad_payload", None, None
+    for fields in ({"ITEM_ID": 0.5}, {"ITEM_ID": "9001"}, {"QUANTITY": 2**31}, {"CREATED_AT": {"scale": 0, "value": "AQ=="}}, {"ITEM_ID": {"scale": "0", "value": "AQ=="}}, {"PRODUCT_NAME": 5}):
+        yield _change(op="c", after=_lamp(**fields)), "bad_payload", None, None
+    yield _change(op="d", before=_lamp(), after=None), None, None, "delete"
+    for op, landed in (("r", "r"), ("c", "c"), ("u", "u"), ("m", "m"), ("D", "D"), ("", "r"), (None, "r")):
+        yield _change(op=op, after=_lamp()) + b" \t\n", None, None, landed
+
+
+CASES = list(_cases())
 
 
 def _registry(spark):
@@ -69,32 +71,26 @@ def _registry(spark):
     return spark.createDataFrame([(1, "customers-value", 1, json.dumps(schema), TS)], REGISTRY_SCHEMA)
 
 
-def _messages(spark, values):
-    rows = [("cdc.APP.CUSTOMERS", 0, i, None, v, TS, []) for i, v in enumerate(values)]
+def _messages(spark, values, table="CUSTOMERS"):
+    rows = [(f"cdc.APP.{table}", 0, i, None, v, TS, []) for i, v in enumerate(values)]
     return spark.createDataFrame(rows, MSG_SCHEMA)
 
 
 def test_decision_table(spark):
-    parsed = ingest.parse(_messages(spark, [c[0] for c in CASES]), _registry(spark))
+    parsed = ingest.parse(_messages(spark, [c[0] for c in CASES], "PRODUCTS"), _registry(spark))
     got = {r["offset"]: r for r in parsed.select("offset", "error_code", "error_reason", "_op").collect()}
     assert len(got) == len(CASES)
     for i, (value, code, reason, op) in enumerate(CASES):
         r = got[i]
-        assert r["error_code"] == code, (value, r)
-        if reason is not None:
-            assert r["error_reason"].startswith(reason), (value, r)
-        assert r["_op"] == op, (value, r)
+        assert (r["error_code"], r["_op"]) == (code, op), (value, r)
+        assert reason is None or r["error_reason"].startswith(reason), (value, r)
 
 
 def test_conformed_values(spark):
-    parsed = ingest.parse(_messages(spark, [c[0] for c in CASES]), _registry(spark))
-    rows = {r["offset"]: r for r in ingest.table_rows(parsed, "customers").collect()}
-    assert rows[0]["customer_id"] == 1 and rows[0]["first_name"] == "Alice"
-    assert rows[3]["customer_id"] == 4 and rows[3]["_op"] == "delete"
-    assert rows[28]["customer_id"] == 7
-    assert rows[32]["customer_id"] == 8 and rows[32]["email"] == "a@b"
-    # {"scale":0,"value":"BWM="} is the big-endian integer 0x0563.
-    assert rows[33]["customer_id"] == 0x0563
+    images = [_lamp(), {"item_id": 5, "Quantity": None, "COLOUR": "red"}, _lamp(ITEM_ID={"scale": 0, "value": "/w=="}, UNIT_PRICE="AfQ=", CREATED_AT=86_400_000_001)]
+    parsed = ingest.parse(_messages(spark, [_change(op="c", after=x) for x in images], "PRODUCTS"), _registry(spark))
+    rows = [tuple(r) for r in ingest.table_rows(parsed, "products").orderBy("offset").select("item_id", "product_name", "quantity", F.col("unit_price").cast("string"), "created_at").collect()]
+    assert rows == [(9001, "Lámpa", 4, None, None), (5, None, None, None, None), (-1, "Lámpa", 4, "5.00", dt.datetime(1970, 1, 2, 0, 0, 0, 1))]
 
 
 def _frame(schema_id, body):
