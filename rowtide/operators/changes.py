@@ -10,10 +10,11 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.operators.numbering import number_rows
+from rowtide.session import stored
 
 
 def ts_ntz(t: dt.datetime) -> Column:
@@ -89,9 +90,13 @@ def advance_status(rows: DataFrame, steps: list[tuple[str, str]], cap: int, key:
     """Moves up to ``cap`` rows per step, smallest key first, along ``steps`` in turn.
 
     Returns (key, old_status, new_status) for the rows that moved. A row can
-    move in several steps; statuses compare exactly.
+    move in several steps; statuses compare exactly. No step can reach beyond the
+    ``cap`` smallest keys of a status, so one pass picks those out and the steps
+    run on them alone.
     """
-    current = rows.select(key, F.col(status).alias("_status"), F.col(status).alias("old_status"), F.lit(False).alias("_moved"))
+    first = Window.partitionBy(status).orderBy(key)
+    near = rows.filter(F.col(status).isin([src for src, _ in steps])).select(key, status).withColumn("_rank", F.rank().over(first)).filter(F.col("_rank") <= cap)
+    current = stored(near.select(key, F.col(status).alias("_status"), F.col(status).alias("old_status"), F.lit(False).alias("_moved")), "status-steps")
     for src, dst in steps:
         chosen = current.filter(F.col("_status") == src).select(key).orderBy(key).limit(cap)
         chosen = chosen.withColumn("_pick", F.lit(True))

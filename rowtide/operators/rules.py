@@ -42,17 +42,18 @@ def _violations(spec: TableSpec, present: set[str]) -> list[Column]:
     return out
 
 
+def broken_rules(rows: DataFrame, spec: TableSpec) -> Column:
+    """Every column rule that a row of ``rows`` breaks, as an array of (column_name, rule)."""
+    return F.array_compact(F.array(*_violations(spec, set(rows.columns))))
+
+
 def check_row_rules(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """(table_name, row_key, column_name, rule) for every broken column rule.
 
     All rules of a row are tested in one projection and exploded, so the table
     is read once; repeated rows repeat their violations.
     """
-    checks = _violations(spec, set(rows.columns))
-    found = rows.select(
-        row_key(spec).alias("row_key"),
-        F.explode(F.array_compact(F.array(*checks))).alias("v"),
-    )
+    found = rows.select(row_key(spec).alias("row_key"), F.explode(broken_rules(rows, spec)).alias("v"))
     return found.select(F.lit(spec.name).alias("table_name"), "row_key", "v.column_name", "v.rule")
 
 

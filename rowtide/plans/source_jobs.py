@@ -11,14 +11,15 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.operators import changes as CH
 from rowtide.operators import rules
 from rowtide.plans.common import model
+from rowtide.session import run_folder, stored
 from rowtide.sources.tables import read_table
-from rowtide.specs import ORDERS, TABLES
+from rowtide.specs import CUSTOMERS, ORDERS, TABLES
 
 # Staged table -> source table it stands for.
 STAGED = {
@@ -102,32 +103,88 @@ def assign_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered.select("new_id", "customer_id", "email", "created_at")
 
 
+def next_key(table: DataFrame, key: str) -> int:
+    return int(table.agg(F.coalesce(F.max(key), F.lit(0)) + 1).first()[0])
+
+
+def _set_aside(judged: DataFrame, job: str) -> DataFrame:
+    """Stores the rows with a reason in ``refused`` and returns the others."""
+    judged.filter(F.size("refused") > 0).write.parquet(f"{run_folder(judged.sparkSession, job)}/refused")
+    return judged.filter(F.size("refused") == 0).drop("refused")
+
+
+def _reason(condition: Column, column: str, rule: str) -> Column:
+    """An array with one (column_name, rule), or an empty one."""
+    found = F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule"))
+    return F.array_compact(F.array(F.when(condition, found)))
+
+
+def insert_orders(spark: SparkSession, data_dir: str, clock: dt.datetime = AUDIT_CLOCK) -> DataFrame:
+    """The order table with the newly placed orders appended under fresh ids.
+
+    Orders that break a column rule or refer to no customer or product are stored
+    aside with all their reasons and use up no id.
+    """
+    old = read_table(spark, data_dir, "shop_orders")
+    placed = apply_order_defaults(spark, data_dir)
+    judged = placed.withColumn("refused", rules.broken_rules(placed, ORDERS))
+    staged = _staged(spark, data_dir)
+    for column, parent, parent_column in ORDERS.foreign_keys:
+        keys = staged[parent].select(F.col(parent_column).alias(column)).distinct().withColumn("_known", F.lit(True))
+        judged = judged.join(keys, column, "left").withColumn("refused", F.concat("refused", _reason(F.col("_known").isNull(), column, "foreign_key"))).drop("_known")
+    accepted = _set_aside(stored(judged, "placed-orders"), "insert_orders")
+    numbered = CH.assign_keys(accepted, [F.col("order_id")], start=next_key(old, "order_id"))
+    stamped = numbered.withColumns({"order_id": F.col("new_id"), "created_at": CH.ts_ntz(clock), "created_by": F.lit(AUDIT_USER)})
+    return old.select(*ORDERS.column_names).unionByName(stamped.select(*ORDERS.column_names))
+
+
+def insert_customers(spark: SparkSession, data_dir: str, clock: dt.datetime = AUDIT_CLOCK) -> DataFrame:
+    """The customer table with the sign-ups appended under fresh ids.
+
+    A sign-up that breaks a column rule, or whose email a customer or an earlier
+    accepted sign-up has, is stored aside with its reasons.
+    """
+    old = read_table(spark, data_dir, "shop_customers")
+    signups = read_table(spark, data_dir, "signups").dropDuplicates(["signup_id"])
+    taken = old.select("email").filter("email is not null").distinct().withColumn("_taken", F.lit(True))
+    judged = signups.join(taken, "email", "left").withColumn("refused", F.concat(rules.broken_rules(signups, CUSTOMERS), _reason(F.col("_taken"), "email", "unique")))
+    judged = stored(judged.drop("_taken"), "signups")
+    first = judged.filter(F.size("refused") == 0).groupBy("email").agg(F.min("signup_id").alias("signup_id")).withColumn("_first", F.lit(True))
+    judged = judged.join(first, ["email", "signup_id"], "left")
+    later = (F.size("refused") == 0) & F.col("_first").isNull()
+    accepted = _set_aside(judged.withColumn("refused", F.concat("refused", _reason(later, "email", "unique"))).drop("_first"), "insert_customers")
+    numbered = CH.assign_keys(accepted, [F.col("signup_id")], start=next_key(old, "customer_id"), out="customer_id")
+    none = F.lit(None)
+    stamped = numbered.withColumns(
+        {"created_at": CH.ts_ntz(clock), "created_by": F.lit(AUDIT_USER), "modified_at": none.cast("timestamp_ntz"), "modified_by": none.cast("string")}
+    )
+    return old.select(*CUSTOMERS.column_names).unionByName(stamped.select(*CUSTOMERS.column_names))
+
+
 def insert_products_with_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged products appended to Silver products under new ids, with their links.
+    """Silver products with the staged products appended under new ids, and everyone's categories.
 
     New ids continue after the largest current item id, in the order of the
     staged item id; each staged link is re-pointed to the new id of its
-    product. Output: one row per new product with its category ids.
+    product. ``source_item_id`` is the id a new product was staged with, null for
+    products that were there before.
     """
-    current = model(spark, data_dir, "stg_products")
-    start = current.agg(F.coalesce(F.max("item_id"), F.lit(0)) + 1).first()[0]
+    current = stored(model(spark, data_dir, "stg_products"), "current-products")
     staged = read_table(spark, data_dir, "shop_products")
     order = [F.col(c).asc_nulls_first() for c in ("item_id", "product_name", "quantity", "unit_price", "created_at")]
-    numbered = CH.assign_keys(staged, order, start=int(start), out="new_item_id")
-    links = read_table(spark, data_dir, "shop_product_links")
-    per_item = links.filter(F.col("category_id").isNotNull()).groupBy("item_id").agg(
-        F.sort_array(F.collect_set("category_id")).alias("category_ids")
-    )
-    out = numbered.join(per_item, "item_id", "left")
-    return out.select(
-        F.col("new_item_id").alias("item_id"),
-        F.col("item_id").alias("source_item_id"),
-        "product_name",
-        "quantity",
-        "unit_price",
-        "created_at",
-        "created_by",
-        F.coalesce("category_ids", F.array().cast("array<int>")).alias("category_ids"),
+    numbered = CH.assign_keys(staged, order, start=next_key(current, "item_id"), out="new_item_id")
+
+    def with_categories(products: DataFrame, links: DataFrame) -> DataFrame:
+        per_item = links.filter("category_id is not null").groupBy("item_id").agg(F.sort_array(F.collect_set("category_id")).alias("category_ids"))
+        return products.join(per_item, "item_id", "left").withColumn("category_ids", F.coalesce("category_ids", F.array().cast("array<int>")))
+
+    before = with_categories(current, model(spark, data_dir, "stg_products_x_category"))
+    added = with_categories(numbered, read_table(spark, data_dir, "shop_product_links"))
+    values = ["product_name", "quantity", "unit_price", "created_at", "created_by", "category_ids"]
+    return (
+        before.withColumnRenamed("current_stock", "quantity")
+        .select("item_id", F.lit(None).cast("long").alias("source_item_id"), *values)
+        .unionByName(added.select(F.col("new_item_id").alias("item_id"), F.col("item_id").alias("source_item_id"), *values))
     )
 
 

@@ -28,7 +28,7 @@ def test_assign_keys_is_consecutive_and_ordered(spark, small_dir):
     rows = _read(spark, small_dir, "shop_customers")
     cols = ["created_at", "email", "customer_id", "first_name", "last_name"]
     order = [F.col(c).asc_nulls_first() for c in cols]
-    got = CH.assign_keys(rows, order, start=1, ranges=3).orderBy("new_id").collect()
+    got = CH.assign_keys(rows, order, start=1).orderBy("new_id").collect()
     assert [r["new_id"] for r in got] == list(range(1, rows.count() + 1))
     keys = [tuple((r[c] is not None, r[c]) for c in cols) for r in got]
     assert keys == sorted(keys)
