@@ -8,8 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from rowtide.session import stored
 
+from rowtide.session import stored
 
 
 def joined(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -37,6 +37,13 @@ def _shorten(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([nodes[far], nodes[low[far]]], names=["a", "b"])
 
 
+def _stars(links: DataFrame) -> bool:
+    """Whether every node points to one smaller node at most, and none of those points on."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("in")).union(links.select("b", F.lit(0), F.lit(1)))
+    nodes = ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("in").alias("in"))
+    return (nodes.agg(F.max(F.col("out") + F.col("in"))).first()[0] or 0) <= 1
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Maps every node of ``edges`` (long columns a and b) to the smallest node it reaches.
 
@@ -49,17 +56,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     plain = edges.select(F.col("a").cast("long"), F.col("b").cast("long")).filter("a != b")
     links = stored(plain.mapInArrow(_shorten, "a long, b long").distinct(), "links")
-    seen = None
-    while True:
+    while not _stars(links):
         both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = stored(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low")), "links")
         larger = stored(both.join(low, "a").filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct(), "links")
         low = stored(larger.groupBy("a").agg(F.min("b").alias("low")), "links")
         smaller = larger.join(low, "a").filter("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         links = stored(smaller.union(low.select("a", F.col("low").alias("b"))).distinct(), "links")
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == seen:
-            break
-        seen = now
     roots = links.select(F.col("b").alias("node")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots.select("node", F.col("node").alias("component")))
