@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from rowtide.operators import decode as D
 from rowtide.operators import dlq, ingest, silver
 from rowtide.operators.snapshot import snapshot_messages
-from rowtide.plans.common import records, schemas
+from rowtide.plans.common import distinct_records, records, schemas
 from rowtide.plans.source_jobs import STAGED
-from rowtide.session import configure, run_folder
+from rowtide.session import configure, run_folder, stored
 from rowtide.sources import bronze, tables
-from rowtide.specs import TABLES
+from rowtide.specs import TABLES, topic_for
 
 KEY = D.MESSAGE_KEY
 OUTCOME_SCHEMA = "topic string, partition int, offset bigint, table_name string, accepted boolean, op string, error_code string, ingested_at timestamp"
@@ -168,57 +168,40 @@ def dlq_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/result")
 
 
-def compact_hours(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Rewrites one Bronze table so that each hour folder holds one file.
+def compact_hours(spark: SparkSession, root: str, table: str, rows_per_file: int = 1_000_000) -> DataFrame:
+    """Rewrites one Bronze table so that each hour has few large files.
 
-    The compacted table is written to a hidden staging folder (readers ignore
-    names starting with '_') and swapped in with two renames, so a reader sees
-    either the old or the new files, never a partly written folder. The old
-    folder is kept under ``_replaced``. Returns rows per hour before and after.
+    The rows go into a new batch, which readers don't see until it is published in
+    place of the batches it was made from; so they find every row once at any
+    time. Replaced files stay for readers that began earlier. An hour of very
+    many rows gets several files. Returns rows per hour before and after.
     """
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    base = bronze.bronze_path(root, table)
-    before = bronze.bronze_scan(spark, root, table).groupBy(
-        F.date_trunc("hour", "_ingested_at").alias("hour")
-    ).agg(F.count(F.lit(1)).alias("rows_before"))
-    before = before.checkpoint(eager=True)
-    rows = bronze.bronze_scan(spark, root, table)
-    tag = "compacted-" + uuid.uuid4().hex[:8]
-    staging = f"{root}/_compacting/{table}/{tag}"
-    (
-        rows.withColumns(bronze.hour_folders(F.col("_ingested_at")))
-        .repartition(*bronze.HOUR_PARTS)
-        .withColumn("batch", F.lit(tag))
-        .write.mode("overwrite")
-        .partitionBy(*bronze.HOUR_PARTS, "batch")
-        .parquet(staging)
-    )
-    path = jvm.org.apache.hadoop.fs.Path(base)
-    fs = path.getFileSystem(conf)
-    replaced = jvm.org.apache.hadoop.fs.Path(f"{root}/_replaced/{table}/{tag}")
-    fs.mkdirs(replaced.getParent())
-    fs.rename(path, replaced)
-    fs.rename(jvm.org.apache.hadoop.fs.Path(staging), path)
-    after = bronze.bronze_scan(spark, root, table).groupBy(
-        F.date_trunc("hour", "_ingested_at").alias("hour")
-    ).agg(F.count(F.lit(1)).alias("rows_after"))
-    return before.join(after, "hour", "full_outer").select(
-        F.lit(table).alias("table_name"), "hour", "rows_before", "rows_after"
-    )
+    hour = F.date_trunc("hour", "_ingested_at").alias("hour")
+    rows = bronze.bronze_scan(spark, root, table, keep_batch=True)
+    replaces = [r.batch for r in rows.select("batch").distinct().collect()]
+    before = stored(rows.groupBy(hour).agg(F.count(F.lit(1)).alias("rows_before")), "hour-sizes")
+    tag = bronze.COMPACTED + uuid.uuid4().hex
+    if replaces:
+        sized = rows.drop("batch").withColumn("_hour", hour).join(before.withColumnRenamed("hour", "_hour"), "_hour")
+        part = F.pmod(F.xxhash64("_partition", "_offset"), F.ceil(F.col("rows_before") / rows_per_file))
+        folders = sized.withColumns(bronze.hour_folders(F.col("_ingested_at"))).withColumn("batch", F.lit(tag))
+        folders.repartition(*bronze.HOUR_PARTS, part).drop("_hour", "rows_before").write.mode("append").partitionBy(*bronze.HOUR_PARTS, "batch").parquet(bronze.bronze_path(root, table))
+        bronze.publish(spark, root, table, tag, replaces)
+    after = bronze.bronze_scan(spark, root, table).groupBy(hour).agg(F.count(F.lit(1)).alias("rows_after"))
+    return before.join(after, "hour", "full_outer").select(F.lit(table).alias("table_name"), "hour", "rows_before", "rows_after")
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lands the change messages in many small files, then compacts every hour folder."""
+    """Lands the change messages in several small files an hour, then compacts every table."""
     configure(spark)
     root = run_folder(spark, "bronze_compaction")
     msgs = D.distinct_messages(tables.change_messages(spark, data_dir))
-    parsed = ingest.parse(msgs, schemas(spark, data_dir))
-    # Land in several batches so that hour folders hold many small files.
-    batches = 4
-    with_batch = parsed.withColumn("_b", F.pmod(F.col("offset"), F.lit(batches)))
-    for b in range(batches):
-        land(with_batch.filter(F.col("_b") == b).drop("_b"), root, f"part-{b}")
+    parsed = ingest.parse(msgs, schemas(spark, data_dir)).persist()
+    try:
+        for table in TABLES:
+            bronze.bronze_sink(bronze.bronze_rows(parsed, table), root, table, "small-files", per_hour=4, replay=False)
+    finally:
+        parsed.unpersist()
     return reduce(DataFrame.unionByName, [compact_hours(spark, root, t) for t in TABLES])
 
 
@@ -261,8 +244,8 @@ def merge_latest(current: DataFrame, changes: DataFrame, key: list[str], columns
     the change wins. A null key is a key like any other.
     """
     rows = [*columns, "_ingested_at", "_op", *silver.VERSION[1:]]
-    stored = current.withColumnsRenamed({"last_seen_at": "_ingested_at"}).withColumns({"_op": F.lit("r"), "partition": F.lit(-1), "offset": F.lit(-1).cast("long")})
-    return silver.current_state(stored.select(*rows).unionByName(changes.select(*rows)), key, columns)
+    base = current.withColumnsRenamed({"last_seen_at": "_ingested_at"}).withColumns({"_op": F.lit("r"), "partition": F.lit(-1), "offset": F.lit(-1).cast("long")})
+    return silver.current_state(base.select(*rows).unionByName(changes.select(*rows)), key, columns)
 
 
 def silver_incremental_merge(spark: SparkSession, data_dir: str, cutoff: dt.datetime = CUTOFF) -> DataFrame:
@@ -290,3 +273,67 @@ def snapshot_to_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, src in STAGED.items()
     ]
     return reduce(DataFrame.unionByName, parts).select("source_table", "topic", "value")
+
+
+def land_redriven(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Lands the dead letters that pass today's rules; returns them parsed.
+
+    They always form the batch ``redriven``, so a rerun replaces them instead of
+    landing them again.
+    """
+    letters = dlq.as_source_messages(D.distinct_messages(tables.dead_letters(spark, data_dir)))
+    parsed = ingest.parse(letters, schemas(spark, data_dir)).filter(F.col("error_code").isNull())
+    passing = stored(parsed.select(*KEY, "_op", "_ingested_at", *[f"row_{t}" for t in TABLES]), "redriven")
+    for table in TABLES:
+        bronze.bronze_sink(bronze.bronze_rows(passing, table), root, table, "redriven")
+    return passing
+
+
+def silver_after_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current products from the change history completed by the recovered dead letters.
+
+    At equal times a recovered record wins. ``recovered`` tells whether the row
+    shown came from a dead letter.
+    """
+    configure(spark)
+    passing = land_redriven(spark, data_dir, run_folder(spark, "silver_after_redrive"))
+    late = ingest.table_rows(passing.filter(F.col("topic") == topic_for("products")), "products").withColumn("recovered", F.lit(True))
+    known = records(spark, data_dir, "products").drop("topic").withColumn("recovered", F.lit(False))
+    newest = silver.latest_by_key(known.unionByName(late), ["item_id"], ["_ingested_at", "recovered", "partition", "offset"])
+    columns = [F.col(c).alias("current_stock" if c == "quantity" else c) for c in silver.PRODUCT_COLUMNS]
+    return silver.drop_deletes(newest).select(*columns, F.col("_ingested_at").alias("last_seen_at"), "recovered")
+
+
+#: What is erased of a deleted customer, in the customers' own rows and in their orders.
+PERSONAL = {"customers": ["first_name", "last_name", "email", "mobile", "city", "country"], "orders": ["city", "country", "street", "additional_info"]}
+
+
+def erase_customers(spark: SparkSession, root: str) -> None:
+    """Nulls the personal data of deleted customers in the landed customers and orders.
+
+    A customer is deleted when the newest landed record of their id is a delete.
+    Only the hours that hold such a customer's rows are written again, each in
+    its own folder, so that the old values are gone from storage; compact a table
+    after an erasure, not before, since replaced files are left as they are.
+    """
+    latest = F.struct("_ingested_at", "_partition", "_offset")
+    customers = bronze.bronze_scan(spark, root, "customers").filter("customer_id is not null")
+    gone = stored(customers.groupBy("customer_id").agg(F.max_by("_op", latest).alias("_last")).filter("_last = 'delete'").select("customer_id", F.lit(True).alias("_gone")), "deleted-customers")
+    for table, personal in PERSONAL.items():
+        rows = bronze.bronze_scan(spark, root, table, keep_batch=True).join(gone, "customer_id", "left")
+        hours = rows.filter("_gone").select(F.date_trunc("hour", "_ingested_at").alias("_hour"), "batch").distinct()
+        touched = rows.withColumn("_hour", F.date_trunc("hour", "_ingested_at")).join(hours, ["_hour", "batch"], "left_semi").drop("_hour")
+        erased = touched.withColumns({c: F.when(F.col("_gone").isNull(), F.col(c)) for c in personal}).drop("_gone")
+        folders = stored(erased, "erased").withColumns(bronze.hour_folders(F.col("_ingested_at"))).repartition(*bronze.HOUR_PARTS)
+        folders.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*bronze.HOUR_PARTS, "batch").parquet(bronze.bronze_path(root, table))
+
+
+def erase_deleted_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lands customers and orders, erases the deleted customers, and returns the customers' history."""
+    configure(spark)
+    root = run_folder(spark, "erase_deleted_customers")
+    for table in PERSONAL:
+        landed = distinct_records(spark, data_dir, table).withColumnsRenamed({"partition": "_partition", "offset": "_offset"})
+        bronze.bronze_sink(landed, root, table, "full", replay=False)
+    erase_customers(spark, root)
+    return bronze.bronze_records(spark, root, "customers").select("partition", "offset", *silver.CUSTOMER_COLUMNS, "_op", "_ingested_at")

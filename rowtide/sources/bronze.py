@@ -9,6 +9,8 @@ its own files and never touches other batches.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,24 +90,58 @@ def bronze_sink(rows: DataFrame, root: str, table: str, batch: str, per_hour: in
     write_hourly(rows, bronze_path(root, table), F.col("_ingested_at"), batch, files_per_hour=per_hour, replay=replay, compression="snappy")
 
 
-def bronze_scan(spark: SparkSession, root: str, table: str) -> DataFrame:
+COMPACTED = "compacted-"
+
+
+def _rewrites(root: str, table: str) -> str:
+    return f"{root.rstrip('/')}/rewrites/{table}"
+
+
+def published(spark: SparkSession, root: str, table: str) -> tuple[list[str], list[str]]:
+    """Tags of the rewritten batches that are in force, and of the batches they stand for."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(_rewrites(root, table))
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        return [], []
+    rows = spark.read.schema("tag string, replaces array<string>").json(folder.toString()).collect()
+    return [r.tag for r in rows], [old for r in rows for old in r.replaces]
+
+
+def publish(spark: SparkSession, root: str, table: str, tag: str, replaces: list[str]) -> None:
+    """Puts a rewritten batch in force in place of others, by the appearance of one small file."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    folder = _rewrites(root, table)
+    hidden, final = path(f"{folder}/.{tag}"), path(f"{folder}/{tag}.json")
+    files = final.getFileSystem(spark._jsc.hadoopConfiguration())
+    out = files.create(hidden)
+    out.write(json.dumps({"tag": tag, "replaces": replaces}).encode())
+    out.close()
+    if not files.rename(hidden, final):
+        raise OSError(f"could not publish {final}")
+
+
+def bronze_scan(spark: SparkSession, root: str, table: str, keep_batch: bool = False) -> DataFrame:
     """Every Bronze row of one table with its declared schema.
 
     Hour and batch folders are read as text partition columns and dropped, so
     the result has the declared columns plus _op, _ingested_at, _partition and
-    _offset. A table with no files yet reads as empty.
+    _offset. Batches that a compaction has replaced, or that one is still writing,
+    are pruned. A table with no files yet reads as empty.
     """
     schema = bronze_schema(TABLES[table])
     path = bronze_path(root, table)
     for name in (*HOUR_PARTS, "batch"):
         schema = schema.add(name, "string")
+    ready, replaced = published(spark, root, table)
     try:
         df = spark.read.schema(schema).parquet(path)
     except Exception as e:  # a table that has never been written
         if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
             raise
         df = spark.createDataFrame([], schema)
-    return df.drop(*HOUR_PARTS, "batch")
+    df = df.filter(~F.col("batch").startswith(COMPACTED) | F.col("batch").isin(ready))
+    if replaced:
+        df = df.filter(~F.col("batch").isin(replaced))
+    return df.drop(*HOUR_PARTS, *([] if keep_batch else ["batch"]))
 
 
 def bronze_records(spark: SparkSession, root: str, table: str) -> DataFrame:
