@@ -21,6 +21,7 @@ from rowtide.plans.common import distinct_records, records, schemas
 from rowtide.plans.source_jobs import STAGED
 from rowtide.session import configure, run_folder, stored
 from rowtide.sources import bronze, tables
+from rowtide.sources.mixed_files import read_mixed_files
 from rowtide.specs import TABLES, topic_for
 
 KEY = D.MESSAGE_KEY
@@ -205,6 +206,12 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [compact_hours(spark, root, t) for t in TABLES])
 
 
+def bronze_read_mixed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products from landed files that each have their own columns and types, as one typed table."""
+    files = [tables.table_path(data_dir, f"bronze_products_{origin}") for origin in ("json", "scaled", "avro")]
+    return read_mixed_files(spark, files, TABLES["products"])
+
+
 SILVER_DATABASE = "silver"
 
 
