@@ -11,6 +11,8 @@ too few words are skipped (length filter).
 
 from __future__ import annotations
 
+import bisect
+import heapq
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -71,32 +73,68 @@ class Template:
         self.order = {h: i for i, h in enumerate(self.words)}
 
 
-def _best_block(template: Template, places: np.ndarray, ranks: np.ndarray, seed: int) -> tuple[int, int]:
-    """Most distinct template words in any block around ``seed`` (a place), and where that block starts."""
-    lo, hi = np.searchsorted(places, (seed - template.width + 1, seed + template.width))
-    rank = ranks[np.searchsorted(places, seed)]
-    if (ranks[lo:hi] >= rank).sum() < template.need:
-        return 0, seed
-    best, start = 0, seed
-    near, kinds = places[lo:hi].tolist(), ranks[lo:hi].tolist()
-    count: dict[int, int] = {}
-    left = 0
-    for right, place in enumerate(near):
-        count[kinds[right]] = count.get(kinds[right], 0) + 1
-        while near[left] <= place - template.width:
-            count[kinds[left]] -= 1
-            if not count[kinds[left]]:
-                del count[kinds[left]]
-            left += 1
-        if len(count) > best:
-            best, start = len(count), near[left]
-    return best, start
+    def near(self, places: np.ndarray, ranks: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Which of the template's words in a column of texts may belong to a block, by prefix, length and positional filter."""
+        seeds = [places[:0]]
+        for rank in range(len(self.prefix)):
+            own, later = places[ranks == rank], places[ranks >= rank]
+            doc = np.searchsorted(first, own, side="right") - 1
+            around = np.searchsorted(later, own + self.width) - np.searchsorted(later, own - self.width, side="right")
+            seeds.append(own[(around >= self.need) & (first[doc + 1] - first[doc] >= self.need)])
+        found = np.sort(np.concatenate(seeds))
+        return np.searchsorted(found, places + self.width) > np.searchsorted(found, places - self.width, side="right")
+
+    def windows(self, places: list[int], ranks: list[int]) -> Iterator[tuple[int, int, int]]:
+        """For every place where a block may end: its distinct template words, if enough, and its shortest extent."""
+        count: dict[int, int] = {}
+        left = 0
+        for place, rank in zip(places, ranks, strict=True):
+            count[rank] = count.get(rank, 0) + 1
+            while places[left] <= place - self.width or count[ranks[left]] > 1:
+                count[ranks[left]] -= 1
+                if not count[ranks[left]]:
+                    del count[ranks[left]]
+                left += 1
+            if len(count) >= self.need:
+                yield len(count), places[left], place
+
+
+def _blocks(found: list[tuple[Template, list[int], list[int]]]) -> list[tuple[int, str, float]]:
+    """All matching blocks of one text (first word, label, share), from the places and ranks of each template's words.
+
+    The block with the highest share is taken first, of equal ones the shortest,
+    then the first. Its words are then used up, and what is left around it is
+    searched again.
+    """
+    heap: list[tuple[float, int, int, int]] = []
+
+    def search(which: int, lo: int, hi: int) -> None:
+        template, places, ranks = found[which]
+        for n, start, end in template.windows(places[lo:hi], ranks[lo:hi]):
+            heapq.heappush(heap, (-n / len(template.words), end - start, start, which))
+
+    for which, (_, places, _) in enumerate(found):
+        search(which, 0, len(places))
+    taken: list[tuple[int, int]] = []
+    out, last = [], None
+    while heap:
+        share, more, start, which = heapq.heappop(heap)
+        end = start + more
+        if (share, start, end) != last:
+            at = bisect.bisect_left(taken, (end + 1, 0))
+            if at and taken[at - 1][1] >= start:
+                continue
+            last = share, start, end
+            taken.insert(at, (start, end))
+            for other, (template, places, _) in enumerate(found):
+                search(other, bisect.bisect_right(places, end), bisect.bisect_left(places, end + template.width))
+        out.append((start, found[which][0].label, -share))
+    return sorted(set(out))
 
 
 def _scan(batches: Iterable[pa.RecordBatch], phrases: dict[str, str], templates: list[Template]) -> Iterator[pa.RecordBatch]:
     sought = [(label, _hashes(phrase)) for phrase, label in phrases.items()]
     vocabulary = np.array(sorted({h for t in templates for h in t.words}), np.uint64)
-    prefixes = [np.isin(vocabulary, np.array(t.prefix, np.uint64)) for t in templates]
     ranks = [np.array([t.order.get(h, -1) for h in vocabulary.tolist()]) for t in templates]
     schema = {k: pa.list_(pa.struct([("label", pa.string()), ("word", pa.int64()), *more])) for k, more in (("phrases", []), ("blocks", [("score", pa.float64())]))}
     for batch in batches:
@@ -118,17 +156,17 @@ def _scan(batches: Iterable[pa.RecordBatch], phrases: dict[str, str], templates:
                 term = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
                 known = np.flatnonzero(vocabulary[term] == hashes)
                 term = term[known]
-                for template, prefix, rank in zip(templates, prefixes, ranks, strict=True):
-                    seeds = known[prefix[term]]
-                    docs = np.searchsorted(first, seeds, side="right") - 1
-                    for d in np.unique(docs[words.counts[docs] >= template.need]):
-                        lo, hi = np.searchsorted(known, (first[d], first[d + 1]))
-                        own = rank[term[lo:hi]]
-                        places = known[lo:hi][own >= 0]
-                        found = [_best_block(template, places, own[own >= 0], int(s)) for s in seeds[docs == d]]
-                        best, start = max(found, key=lambda x: (x[0], -x[1]))
-                        if best >= template.need:
-                            blocks[d].append({"label": template.label, "word": int(start - first[d]), "score": best / len(template.words)})
+                held: dict[int, list[tuple[Template, list[int], list[int]]]] = {}
+                for template, rank in zip(templates, ranks, strict=True):
+                    own = rank[term]
+                    places, own = known[own >= 0], own[own >= 0]
+                    near = template.near(places, own, first)
+                    places, own = places[near], own[near]
+                    docs, begins = np.unique(np.searchsorted(first, places, side="right") - 1, return_index=True)
+                    for d, lo, hi in zip(docs.tolist(), begins, np.append(begins, len(places))[1:], strict=True):
+                        held.setdefault(d, []).append((template, places[lo:hi].tolist(), own[lo:hi].tolist()))
+                for d, own in held.items():
+                    blocks[d] = [{"label": label, "word": int(start - first[d]), "score": score} for start, label, score in _blocks(own)]
             yield pa.record_batch([part.column("doc_id"), pa.array(words.counts.astype(np.int64)), pa.array(named, schema["phrases"]), pa.array(blocks, schema["blocks"])], names=["doc_id", "n_words", "phrases", "blocks"])
 
 
@@ -137,10 +175,11 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
 
     Words are lower-cased letters and digits. ``phrases`` in the result lists
     every place (label, word) where a phrase's words stand in a row; ``blocks``
-    the best block of each template that contains at least ``threshold`` of its
-    distinct words (label, first word, share). Null and empty texts have neither;
-    of equal blocks the first is reported; repeated rows and rows without an id
-    are answered like all others.
+    every block that contains at least ``threshold`` of a template's distinct
+    words (label, first word, share). Blocks don't overlap: the template of which
+    a block contains the larger share has it, and only templates that fit the
+    same words equally well are reported together. Null and empty texts have
+    neither; repeated rows and rows without an id are answered like all others.
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text")
     terms = np.unique(np.concatenate([_hashes(text) for _, text in templates] or [np.empty(0, np.uint64)]))

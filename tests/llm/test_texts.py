@@ -1,23 +1,4 @@
-"""Text operators against plain restatements of what they promise."""
-
-import collections
-import hashlib
-import os
-import random
-import re
-
-import pyarrow as pa
-import pytest
-
-from rowtide.llm import boilerplate, chat, decontamination, language, licenses, near_duplicates, packing, personal_data
-from rowtide.llm.bpe import ByteBpe
-from rowtide.llm.words import ALPHANUMERIC, NON_SPACE, words_of
-
-WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-DOCS = "doc_id long, text string, lang string, component_id long"
-VOCABULARY = [f"{a}{b}" for a in ("ta", "ré", "on", "the", "Mi", "zu") for b in ("n", "s", "lo", "ß", "9", "")]
-
-
+@pytest.mark.parametrize("rule,weights,pieces,attention", [("norm", (1, 0, 0), None, None), ("dot", (1, 1, 1), 6, 64**2 / 2)])
 def lower(text):
     return re.sub("[A-Z]", lambda m: m.group().lower(), text or "")
 
@@ -26,7 +7,7 @@ def written(rng, n):
     return "".join(rng.choice(VOCABULARY) + rng.choice([" ", " ", " ", "  ", "\n", ", ", ".\t"]) for _ in range(n))
 
 
-@pytest.fixture(scope="module")
+@pytest.mark.parametrize("rule,weights,pieces,attention", [("norm", (1, 0, 0), None, None), ("dot", (1, 1, 1), 6, 64**2 / 2)])
 def rows():
     """Invented texts: copies, near copies, shared passages, and odd rows."""
     rng = random.Random(5)
@@ -41,7 +22,7 @@ def rows():
     return [(i, t, "en", 7) for i, t in enumerate(texts)] + [(None, texts[61], None, 7), (3, texts[3], "en", 7), (None, None, None, None)]
 
 
-@pytest.fixture(scope="module")
+@pytest.mark.parametrize("rule,weights,pieces,attention", [("norm", (1, 0, 0), None, None), ("dot", (1, 1, 1), 6, 64**2 / 2)])
 def docs(spark, rows):
     return spark.createDataFrame(rows, DOCS)
 
@@ -96,7 +77,7 @@ def test_passages_with_changed_words_are_near(spark):
     assert found[2] == []
 
 
-@pytest.mark.parametrize("percent", [80, 85])
+@pytest.mark.parametrize("rule,weights,pieces,attention", [("norm", (1, 0, 0), None, None), ("dot", (1, 1, 1), 6, 64**2 / 2)])
 def test_near_duplicate_groups(docs, rows, percent):
     def shingles(text):
         words = re.findall("[^\x20\x09-\x0d]+", lower(text))
@@ -233,15 +214,44 @@ def test_license_phrases_and_blocks(spark):
 
 def test_blocks_equal_brute_force(spark):
     rng = random.Random(9)
-    template = "one two three four five six seven eight"
-    words = template.split() + ["x", "y", "z"]
-    texts = [" ".join(rng.choices(words, k=rng.randint(0, 40))) for _ in range(200)]
+    templates = {"t": "one two three four five six seven eight".split(), "u": "one two three four nine ten".split()}
+    words = [*templates["t"], "nine", "ten", "x", "y", "z"]
+    texts = [" ".join(rng.choices(words, k=rng.randint(0, 60))) for _ in range(300)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = {r.doc_id: r.blocks for r in licenses.scan_licenses(docs, {}, [("t", template)], 0.75).collect()}
-    for i, text in enumerate(texts):
-        own = text.split()
-        best = max((len(set(own[k : k + 10]) & set(template.split())) for k in range(len(own))), default=0)
-        assert [b.score for b in got[i]] == ([best / 8] if best >= 6 else [])
+
+    def blocks(own, sought):
+        free, out = list(own), []
+        while True:
+            spans = []
+            for label in sought:
+                kinds = set(templates[label])
+                for i in range(len(free)):
+                    for j in range(i, min(len(free), i + len(kinds) + len(kinds) // 4)):
+                        n = len(set(free[i : j + 1]) & kinds)
+                        if None not in free[i : j + 1] and n >= 0.75 * len(kinds):
+                            spans.append((-n / len(kinds), j - i, i, label))
+            if not spans:
+                return sorted(out)
+            best = min(spans)[:3]
+            out += [(i, label, -share) for share, more, i, label in spans if (share, more, i) == best]
+            free[best[2] : best[2] + best[1] + 1] = [None] * (best[1] + 1)
+
+    for sought in (["t"], ["t", "u"]):
+        got = {r.doc_id: r.blocks for r in licenses.scan_licenses(docs, {}, [(k, " ".join(templates[k])) for k in sought], 0.75).collect()}
+        for i, text in enumerate(texts):
+            own = text.split()
+            assert [(b.word, b.label, b.score) for b in got[i]] == blocks(own, sought)
+            best = max((len(set(own[k : k + 10]) & set(templates["t"])) for k in range(len(own))), default=0)
+            if sought == ["t"]:
+                assert max((b.score for b in got[i]), default=0) == (best / 8 if best >= 6 else 0)
+        assert max(map(len, got.values())) > 2
+
+
+def test_similar_notices_are_told_apart(spark):
+    nc, sa = "Licensed under CC BY-NC 4.0", "Licensed under CC BY-SA 4.0"
+    texts = [nc, sa, f"{nc}. {sa}. {nc}", "Licensed under CC BY 4.0"]
+    got = {r.doc_id: [(b.label, b.word) for b in r.blocks] for r in licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert got == {0: [("cc-by-nc", 0)], 1: [("cc-by-sa", 0)], 2: [("cc-by-nc", 0), ("cc-by-sa", 7), ("cc-by-nc", 14)], 3: [("cc-by-nc", 0), ("cc-by-sa", 0)]}
 
 
 def test_held_out_languages(spark, small_dir):
