@@ -36,10 +36,12 @@ def repeated_lines(docs: DataFrame, host: str, text: str, ratio: float, least: i
     return stored(often.groupBy("_host").agg(F.collect_list("_line").alias("_repeated")), "repeated-lines")
 
 
-def without_repeated_lines(docs: DataFrame, host: str = "host", text: str = "text", ratio: float = 0.1, least: int = 10) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, host: str = "host", text: str = "text", ratio: float = 0.1, least: int = 3) -> DataFrame:
     """``docs`` with the repeated lines of each host taken out of ``text``; other columns and the row count stay.
 
-    Lines are compared without blanks at their ends; empty lines stay. Null text
+    The ratio decides on hosts of every size; ``least`` only keeps a line that two
+    pages of a small host share by chance. Lines are compared without blanks at
+    their ends; empty lines stay. Null text
     stays null, a page that had only repeated lines becomes empty, and rows
     without a host are left alone. Repeated rows are pages of their own.
     """
@@ -62,7 +64,7 @@ def cleaned_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages")
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1))
     texts = pages.select("page_id", F.when(host != "", host).alias("host"), page_lines(F.col("html")).alias("text"), F.lit(0).alias("n_lines"))
-    texts = texts.withColumn("n_lines", F.size(_lines(F.col("text"))))
+    texts = stored(texts.withColumn("n_lines", F.size(_lines(F.col("text")))), "page-texts")
     cleaned = without_repeated_lines(texts)
     left = F.when(F.col("text") == "", 0).otherwise(F.size(_lines(F.col("text"))))
     return cleaned.select("page_id", "host", F.col("n_lines").cast("long"), (F.col("n_lines") - left).cast("long").alias("n_dropped"), "text")

@@ -284,12 +284,19 @@ def test_repeated_lines_by_host(spark):
     docs = spark.createDataFrame(rows, "page_id long, host string, text string, _pages long")
     pages = collections.Counter(r[1] for r in rows)
     on = collections.Counter((r[1], line) for r in rows for line in {x.strip() for x in (r[2] or "").split("\n")} - {""})
-    drop = {k for k, n in on.items() if k[0] and n >= 10 and n > 0.1 * pages[k[0]]}
+    drop = {k for k, n in on.items() if k[0] and n >= 3 and n > 0.1 * pages[k[0]]}
     want = [(r[0], r[1], None if r[2] is None else "\n".join(x for x in r[2].split("\n") if (r[1], x.strip()) not in drop), r[3]) for r in rows]
     got = boilerplate.without_repeated_lines(docs).collect()
     assert len(drop) >= 3 and sorted(map(str, map(tuple, got))) == sorted(map(str, want))
 
 
+def test_small_hosts_lose_their_footers(spark):
+    rows = [(host, f"{host} {i}\nfooter" + "\nsome" * (i < 3)) for host, n in (("a", 3), ("b", 9), ("c", 26), ("d", 40)) for i in range(n)]
+    got = boilerplate.without_repeated_lines(spark.createDataFrame(rows, "host string, text string")).collect()
+    want = [(host, text.replace("\nfooter", "").replace("\nsome", "\nsome" if host == "d" else "")) for host, text in rows]
+    assert sorted(map(tuple, got)) == sorted(want)
+
+
 def test_chats_read_back(spark):
     """Made-up turns whose texts and roles hold control marks and line breaks."""
     rng = random.Random(1)
