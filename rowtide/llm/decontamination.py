@@ -28,6 +28,10 @@ MATCHES = "doc_id long, n_words long, row_id long, passages array<struct<item_id
 #: Words of benchmark items that are looked up in one pass over the index.
 BLOCK_WORDS = 4_000_000
 SEGMENT_BYTES = 4 << 20
+#: Possible starts of windows that are compared at once.
+STARTS = 1 << 19
+#: How far a word of a proximity match may stand from its place.
+SLACK = 2
 
 
 def _index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,55 +94,54 @@ def _search(batches: Iterable[pa.RecordBatch], windows, slack: int, fewest: floa
             yield _passages(row, first, w, found)
 
 
-def _lookup(w: Windows, usable, need, order, often, at, begins, places, first, slack: int) -> tuple[np.ndarray, np.ndarray]:
-    """Windows and start words at which enough of a window's words stand within ``slack`` of their place."""
-    if not len(usable):
-        return usable, usable
-    keys = None
-    out_window, out_start = [], []
+def _lookup(w: Windows, usable, need, order, often, at, begins, places, first, slack: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows, with start and end words, at which enough of a window's words stand within ``slack`` of their place.
+
+    A window may reach over the ends of a text with words that it may miss.
+    """
+    out = [(usable[:0],) * 3]
+    keys = np.repeat(np.arange(len(begins) - 1, dtype=np.int64), np.diff(begins)) << 32 | places if len(usable) else None
     # Some word among the rarest (length - need + 1) known or missing ones must be present.
     missed = w.lengths - need
-    for turn in range(int(missed[usable].max()) + 1):
-        mine = usable[missed[usable] >= turn]
-        column = order[mine, turn]
-        times = often[mine, column].astype(np.int64)
-        window = np.repeat(mine, times)
-        offset = np.repeat(column, times)
-        within = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-        start = places[np.repeat(begins[at[mine, column]], times) + within].astype(np.int64) - offset
-        hits = np.ones(len(start), np.int64)
-        for step in range(w.words.shape[1]):
-            if step == turn or not len(start):
-                continue
-            column = order[window, step]
-            live = np.flatnonzero(column < w.lengths[window])
-            if keys is None:
-                keys = np.repeat(np.arange(len(begins) - 1, dtype=np.int64), np.diff(begins)) << 32 | places
-            term = np.where(often[window[live], column[live]] > 0, at[window[live], column[live]], -1)
-            place = start[live] + column[live]
-            target = (term << 32) + np.maximum(place - slack, 0)
-            spot = np.minimum(np.searchsorted(keys, target), len(keys) - 1)
-            hits[live] += (term >= 0) & (place >= 0) & (keys[spot] >= target) & (keys[spot] <= (term << 32) + place + slack)
-            left = w.lengths[window] - 1 - step if step > turn else w.lengths[window] - 2 - step
-            keep = hits + np.maximum(left, 0) >= need[window]
-            window, start, hits = window[keep], start[keep], hits[keep]
-        keep = hits >= need[window]
-        out_window.append(window[keep])
-        out_start.append(start[keep])
-    window, start = np.concatenate(out_window), np.concatenate(out_start)
-    last = start + w.lengths[window] - 1
-    row = np.searchsorted(first, np.maximum(start, 0), side="right") - 1
-    whole = (start >= 0) & (last < first[-1]) & (start >= first[row])
-    whole &= last < first[np.minimum(row + 1, len(first) - 1)]
-    return window[whole], start[whole]
+    for turn in range(int(missed[usable].max(initial=-1)) + 1):
+        seeds = usable[missed[usable] >= turn]
+        total = np.cumsum(often[seeds, order[seeds, turn]], dtype=np.int64)
+        for mine in np.split(seeds, np.flatnonzero(np.diff(total // STARTS)) + 1):
+            column = order[mine, turn]
+            times = often[mine, column].astype(np.int64)
+            window = np.repeat(mine, times)
+            offset = np.repeat(column, times)
+            within = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+            seed = places[np.repeat(begins[at[mine, column]], times) + within].astype(np.int64)
+            row = np.searchsorted(first, seed, side="right") - 1
+            start, hits = seed - offset, np.ones(len(seed), np.int64)
+            for step in range(w.words.shape[1]):
+                if step == turn or not len(start):
+                    continue
+                column = order[window, step]
+                live = np.flatnonzero(column < w.lengths[window])
+                own, column = window[live], column[live]
+                term = np.where(often[own, column] > 0, at[own, column], -1)
+                place = start[live] + column
+                target = (term << 32) + np.maximum(place - slack, first[row[live]])
+                spot = np.minimum(np.searchsorted(keys, target), len(keys) - 1)
+                hits[live] += (term >= 0) & (keys[spot] >= target) & (keys[spot] <= (term << 32) + np.minimum(place + slack, first[row[live] + 1] - 1))
+                left = w.lengths[window] - 1 - step if step > turn else w.lengths[window] - 2 - step
+                keep = hits + np.maximum(left, 0) >= need[window]
+                window, start, hits, row = window[keep], start[keep], hits[keep], row[keep]
+            keep = hits >= need[window]
+            window, start, row = window[keep], start[keep], row[keep]
+            out.append((window, np.maximum(start, first[row]), np.minimum(start + w.lengths[window], first[row + 1])))
+    window, start, end = (np.concatenate(x) for x in zip(*out, strict=True))
+    return window, start, end
 
 
 def _passages(row: dict, first: np.ndarray, w: Windows, found) -> pa.RecordBatch:
     """Joins overlapping windows of one item and kind into passages, by document."""
     parts = []
-    for exact, window, start in found:
+    for exact, window, start, end in found:
         doc = np.searchsorted(first, start, side="right") - 1
-        parts.append(np.stack([doc, w.items[window], np.full(len(start), exact), start - first[doc], start - first[doc] + w.lengths[window]], 1))
+        parts.append(np.stack([doc, w.items[window], np.full(len(start), exact), start - first[doc], end - first[doc]], 1))
     spans = np.concatenate(parts).astype(np.int64)
     spans = spans[np.lexsort(spans.T[::-1])]
     out = [[] for _ in row["doc_ids"]]
@@ -197,12 +200,24 @@ def find_passages(index: DataFrame, items: DataFrame, width: int = 10, slack: in
     return out.groupBy("row_id").agg(F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"), F.flatten(F.collect_list("passages")).alias("passages")).drop("row_id")
 
 
+def contaminated_words(index: DataFrame, items: DataFrame, width: int = 10, slack: int = SLACK) -> DataFrame:
+    """How many words of each document stand in benchmark passages, and of which items.
 
-def contaminated_words(index: DataFrame, items: DataFrame, width: int = 10) -> DataFrame:
-    """How many words of each document stand in exact benchmark passages, and of which items."""
-    exact = F.filter("passages", lambda p: p.exact)
-    places = F.flatten(F.transform(exact, lambda p: F.sequence(p.first_word, p.first_word + p.n_words - 1)))
-    found = find_passages(index, items, width).select("doc_id", "n_words", F.size(F.array_distinct(places)).cast("long").alias("n_hit"), F.array_sort(F.array_distinct(exact.item_id)).alias("item_ids"))
+    ``n_hit``, ``item_ids`` and the columns made of them tell of exact passages.
+    ``n_near`` counts the words that stand in proximity matches only, and
+    ``near_ids`` lists the items that were found in no other way.
+    """
+    of = lambda exact: F.filter("passages", lambda p: p.exact == exact)
+    places = lambda found: F.array_distinct(F.flatten(F.transform(found, lambda p: F.sequence(p.first_word, p.first_word + p.n_words - 1))))
+    exact, near = of(True), of(False)
+    found = find_passages(index, items, width, slack).select(
+        "doc_id",
+        "n_words",
+        F.size(places(exact)).cast("long").alias("n_hit"),
+        F.array_sort(F.array_distinct(exact.item_id)).alias("item_ids"),
+        F.size(F.array_except(places(near), places(exact))).cast("long").alias("n_near"),
+        F.array_sort(F.array_except(near.item_id, exact.item_id)).alias("near_ids"),
+    )
     return found.select(
         "doc_id",
         "n_words",
@@ -211,6 +226,8 @@ def contaminated_words(index: DataFrame, items: DataFrame, width: int = 10) -> D
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
         "item_ids",
+        "n_near",
+        "near_ids",
     )
 
 
@@ -219,11 +236,11 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return contaminated_words(build_index(read_table(spark, data_dir, "documents")), read_table(spark, data_dir, "benchmark"))
 
 
-def without_passages(docs: DataFrame, items: DataFrame, width: int = 10) -> DataFrame:
-    """The documents that hold no window of any item, with all their columns.
+def without_passages(docs: DataFrame, items: DataFrame, width: int = 10, slack: int = SLACK) -> DataFrame:
+    """The documents that hold no window of any item, exactly or nearly, with all their columns.
 
     Documents are told apart by ``doc_id``: rows that share an id go together,
     and rows without one stay.
     """
-    hit = contaminated_words(build_index(docs), items, width).filter("contaminated").select(F.col("doc_id").alias("_hit")).distinct()
+    hit = contaminated_words(build_index(docs), items, width, slack).filter("n_hit + n_near > 0").select(F.col("doc_id").alias("_hit")).distinct()
     return docs.join(hit, docs.doc_id == F.col("_hit"), "left_anti")

@@ -77,6 +77,15 @@ def test_passages_with_changed_words_are_near(spark):
     assert found[2] == []
 
 
+def test_changed_passages_are_reported_and_dropped(spark):
+    texts = ["so one two three four other six it is", "two three four five six", "one two three", "one two three four five six", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(9, "one two three four five six")], "item_id long, text string")
+    got = {r.doc_id: (r.n_hit, r.item_ids, r.n_near, r.near_ids) for r in decontamination.contaminated_words(decontamination.build_index(docs), items).collect()}
+    assert got == {0: (0, [], 6, ["9"]), 1: (0, [], 5, ["9"]), 2: (0, [], 0, []), 3: (6, ["9"], 0, []), 4: (0, [], 0, [])}
+    assert {r.doc_id for r in decontamination.without_passages(docs, items).collect()} == {2, 4}
+
+
 @pytest.mark.parametrize("rule,weights,pieces,attention", [("norm", (1, 0, 0), None, None), ("dot", (1, 1, 1), 6, 64**2 / 2)])
 def test_near_duplicate_groups(docs, rows, percent):
     def shingles(text):
