@@ -236,9 +236,16 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
 
 
 def without_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
-    """The documents that ``near_duplicates`` keeps, one of each group, with all their columns."""
-    dropped = near_duplicates(docs, percent, width).filter("not kept").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, docs.doc_id == F.col("_dropped"), "left_anti")
+    """One document of each group of near duplicates, with all its columns: the one with the smallest id.
+
+    Every row is a document of its own, also if its id is missing or repeated.
+    Rows without words are in no group and stay.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), percent, width).select(F.col("doc_id").alias("_of"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    kept = rows.select("_row", "doc_id").join(groups, F.col("_row") == F.col("_of")).groupBy("component_id").agg(F.min(order)["_row"].alias("_kept"))
+    return rows.join(kept, F.col("_row") == F.col("_kept"), "left_semi").drop("_row")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,23 @@
-@pytest.mark.parametrize("rule,weights,pieces,attention", [("norm", (1, 0, 0), None, None), ("dot", (1, 1, 1), 6, 64**2 / 2)])
+"""Text operators against plain restatements of what they promise."""
+
+import collections
+import hashlib
+import os
+import random
+import re
+
+import pyarrow as pa
+import pytest
+
+from rowtide.llm import boilerplate, chat, decontamination, language, licenses, near_duplicates, packing, personal_data
+from rowtide.llm.bpe import ByteBpe
+from rowtide.llm.words import ALPHANUMERIC, NON_SPACE, words_of
+
+WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+DOCS = "doc_id long, text string, lang string, component_id long"
+VOCABULARY = [f"{a}{b}" for a in ("ta", "ré", "on", "the", "Mi", "zu") for b in ("n", "s", "lo", "ß", "9", "")]
+
+
 def lower(text):
     return re.sub("[A-Z]", lambda m: m.group().lower(), text or "")
 
@@ -7,7 +26,7 @@ def written(rng, n):
     return "".join(rng.choice(VOCABULARY) + rng.choice([" ", " ", " ", "  ", "\n", ", ", ".\t"]) for _ in range(n))
 
 
-@pytest.mark.parametrize("rule,weights,pieces,attention", [("norm", (1, 0, 0), None, None), ("dot", (1, 1, 1), 6, 64**2 / 2)])
+@pytest.fixture(scope="module")
 def rows():
     """Invented texts: copies, near copies, shared passages, and odd rows."""
     rng = random.Random(5)
@@ -22,7 +41,7 @@ def rows():
     return [(i, t, "en", 7) for i, t in enumerate(texts)] + [(None, texts[61], None, 7), (3, texts[3], "en", 7), (None, None, None, None)]
 
 
-@pytest.mark.parametrize("rule,weights,pieces,attention", [("norm", (1, 0, 0), None, None), ("dot", (1, 1, 1), 6, 64**2 / 2)])
+@pytest.fixture(scope="module")
 def docs(spark, rows):
     return spark.createDataFrame(rows, DOCS)
 
@@ -86,7 +105,7 @@ def test_changed_passages_are_reported_and_dropped(spark):
     assert {r.doc_id for r in decontamination.without_passages(docs, items).collect()} == {2, 4}
 
 
-@pytest.mark.parametrize("rule,weights,pieces,attention", [("norm", (1, 0, 0), None, None), ("dot", (1, 1, 1), 6, 64**2 / 2)])
+@pytest.mark.parametrize("percent", [80, 85])
 def test_near_duplicate_groups(docs, rows, percent):
     def shingles(text):
         words = re.findall("[^\x20\x09-\x0d]+", lower(text))
@@ -110,6 +129,13 @@ def test_near_duplicate_groups(docs, rows, percent):
         assert near_duplicates.without_near_duplicates(docs).columns == docs.columns
 
 
+def test_one_row_of_each_group_stays(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
+    rows = [(5, a), (5, a), (2, a + " more"), (None, a), (None, b), (None, b), (7, c), (7, c), (8, None), (8, "")]
+    got = near_duplicates.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert collections.Counter(map(tuple, got)) == collections.Counter([(2, a + " more"), (None, b), (7, c), (8, None), (8, "")])
+
+
 def test_large_regions_keep_their_links(spark, monkeypatch):
     """A dense group that is descended and cut into blocks still becomes one component."""
     monkeypatch.setattr(near_duplicates, "REGION", 8)
