@@ -27,6 +27,8 @@ from rowtide.sources import tables
 
 KEY = D.MESSAGE_KEY
 POSITIONS = "topic string, partition int, offset bigint, timestamp timestamp, batch bigint"
+#: Consecutive offsets of one partition whose messages are counted in one state row.
+OFFSETS = 10_000
 
 
 def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
@@ -164,8 +166,9 @@ def stream_table_activity(spark: SparkSession, data_dir: str, lateness: str = "2
     A one-hour tumbling window on the message timestamp with a watermark of
     ``lateness``; windows stay open until the watermark passes them, so late
     messages within the bound still count. Exact copies count once: each
-    window counts distinct message positions. Each micro-batch writes the
-    windows it updated; the newest write of a window is its current count.
+    window counts distinct message positions, in blocks of consecutive offsets,
+    so a busy hour is spread over many small states. Each micro-batch writes the
+    blocks it updated; the newest writes of a window's blocks add up to its count.
     """
     configure(spark)
     root = run_folder(spark, "stream_table_activity")
@@ -175,7 +178,7 @@ def stream_table_activity(spark: SparkSession, data_dir: str, lateness: str = "2
     counts = (
         parsed.select("table_name", "timestamp", "partition", "offset", F.col("error_code").isNull().alias("ok"))
         .withWatermark("timestamp", lateness)
-        .groupBy("table_name", F.window("timestamp", "1 hour"))
+        .groupBy("table_name", F.window("timestamp", "1 hour"), "partition", F.floor(F.col("offset") / OFFSETS).alias("block"))
         .agg(
             F.collect_set(F.when(F.col("ok"), pos)).alias("_acc"),
             F.collect_set(F.when(~F.col("ok"), pos)).alias("_rej"),
@@ -183,6 +186,8 @@ def stream_table_activity(spark: SparkSession, data_dir: str, lateness: str = "2
         .select(
             "table_name",
             F.col("window.start").alias("window_start"),
+            "partition",
+            "block",
             F.size("_acc").cast("long").alias("accepted"),
             F.size("_rej").cast("long").alias("rejected"),
         )
@@ -202,9 +207,9 @@ def stream_table_activity(spark: SparkSession, data_dir: str, lateness: str = "2
     )
     q.awaitTermination()
     updates = spark.read.parquet(f"{root}/activity")
-    w = Window.partitionBy("table_name", "window_start").orderBy(F.col("batch").desc())
+    w = Window.partitionBy("table_name", "window_start", "partition", "block").orderBy(F.col("batch").desc())
     latest = updates.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
-    return latest.select("table_name", "window_start", "accepted", "rejected")
+    return latest.groupBy("table_name", "window_start").agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected"))
 
 
 STATE_COLUMNS = [
