@@ -16,8 +16,8 @@ REASON_HEADER = "kafka_dlt-exception-message"
 DLQ_PREFIX = "dlq."
 
 
-def publish(rejected: DataFrame) -> DataFrame:
-    """Dead-letter messages for rejected messages; the message key is dropped."""
+def publish(rejected: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Dead-letter messages for rejected messages; the message key is dropped. Columns named in ``keep`` stay."""
     header = F.struct(F.lit(REASON_HEADER).alias("key"), F.encode(F.col("error_reason"), "UTF-8").alias("value"))
     return rejected.select(
         F.concat(F.lit(DLQ_PREFIX), F.col("topic")).alias("dlq_topic"),
@@ -26,6 +26,7 @@ def publish(rejected: DataFrame) -> DataFrame:
         F.coalesce(F.col("value"), F.lit(b"").cast("binary")).alias("value"),
         "error_code",
         F.array(header).alias("headers"),
+        *(keep or []),
     )
 
 

@@ -1,4 +1,4 @@
-"""Landing jobs: Bronze ingest, dead letters, compaction, Silver refresh and merge.
+"""Landing jobs: Bronze ingest, dead letters, compaction, replay, Silver refresh and merge.
 
 These jobs write. Each run writes below a fresh folder under the cluster's
 shared checkpoint folder (``spark.checkpoint.dir``), returns a DataFrame read
@@ -8,94 +8,36 @@ back from what it wrote, and never deletes data it did not write itself.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.operators import decode as D
 from rowtide.operators import dlq, ingest, silver
 from rowtide.operators.snapshot import snapshot_messages
+from rowtide.plans import lake
 from rowtide.plans.common import distinct_records, records, schemas
 from rowtide.plans.source_jobs import STAGED
 from rowtide.session import configure, run_folder, stored
 from rowtide.sources import bronze, tables
+from rowtide.sources.commits import Commits, sizes_of
 from rowtide.sources.mixed_files import read_mixed_files
 from rowtide.specs import TABLES, topic_for
 
-KEY = D.MESSAGE_KEY
-OUTCOME_SCHEMA = "topic string, partition int, offset bigint, table_name string, accepted boolean, op string, error_code string, ingested_at timestamp"
-
-
-def first_attempt(spark: SparkSession, root: str, batch: str) -> bool:
-    """Marks a batch as begun; false if an earlier attempt had begun it."""
-    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/_begun/{batch}")
-    files = mark.getFileSystem(spark._jsc.hadoopConfiguration())
-    return not files.exists(mark) and files.mkdirs(mark)
-
-
-def land(parsed: DataFrame, root: str, batch: str) -> None:
-    """Writes one parsed batch: Bronze per table, dead letters and the outcome log.
-
-    The batch is persisted for its several writes. A batch tag's first attempt
-    only adds files; a repeated one replaces the folders of its own tag. Accepted
-    rows of tables without a declared shape land in ``undeclared`` with their
-    image as JSON text.
-    """
-    replay = not first_attempt(parsed.sparkSession, root, batch)
-    parsed = parsed.persist()
-    try:
-        per_hour = bronze.files_per_hour(parsed, F.col("_ingested_at"))
-        for table in TABLES:
-            bronze.bronze_sink(bronze.bronze_rows(parsed, table), root, table, batch, per_hour, replay)
-        others = parsed.filter(F.col("error_code").isNull() & ~F.col("table_name").isin(*TABLES)).select(
-            "topic", "table_name", F.to_json("image").alias("image"), "_op", "_ingested_at", F.col("partition").alias("_partition"), F.col("offset").alias("_offset")
-        )
-        others.withColumn("batch", F.lit(batch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{root}/undeclared")
-        rejected = parsed.filter(F.col("error_code").isNotNull())
-        dead = dlq.publish(rejected)
-        (
-            dead.withColumn("batch", F.lit(batch))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(f"{root}/dead_letters")
-        )
-        (
-            ingest.outcomes(parsed)
-            .withColumn("batch", F.lit(batch))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(f"{root}/outcomes")
-        )
-    finally:
-        parsed.unpersist()
-
-
-def read_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(OUTCOME_SCHEMA + ", batch string").parquet(f"{root}/outcomes").drop("batch")
-
-
-def ingest_batch(spark: SparkSession, data_dir: str, root: str, batch: str = "full") -> None:
-    """Decodes all distinct change messages under ``data_dir`` and lands them in ``root``."""
-    msgs = D.distinct_messages(tables.change_messages(spark, data_dir))
-    land(ingest.parse(msgs, schemas(spark, data_dir)), root, batch)
-
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lands every change message (Bronze or dead letter) and returns one outcome row per message."""
     root = run_folder(spark, "bronze_ingest")
-    ingest_batch(spark, data_dir, root)
-    return read_outcomes(spark, root)
+    lake.land(tables.change_messages(spark, data_dir), schemas(spark, data_dir), root)
+    return lake.read_outcomes(spark, root)
 
 
 def dlq_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dead-letter messages for every distinct rejected change message."""
-    root = run_folder(spark, "dlq_publish")
-    ingest_batch(spark, data_dir, root)
-    return spark.read.parquet(f"{root}/dead_letters").drop("batch")
+    msgs = D.distinct_messages(tables.change_messages(spark, data_dir))
+    rejected = ingest.parse(msgs, schemas(spark, data_dir)).filter("error_code is not null")
+    return stored(dlq.publish(rejected), "dlq_publish")
 
 
 def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,24 +48,24 @@ def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_archive(rows: DataFrame, root: str, batch: str) -> None:
     """JSON objects under dlq/<table>/year=/month=/day=/hour= of the archive time, and a log of what they hold.
 
-    Tables are those that occur; there are as many as topics.
+    Tables are those that occur; there are as many as topics. A batch that is
+    written again replaces its own objects; the log takes it in once all are there.
     """
-    replay = not first_attempt(rows.sparkSession, root, batch)
-    log = rows.withColumn("batch", F.lit(batch))
-    log.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{root}/archived")
-    kept = rows.sparkSession.read.schema(log.schema).parquet(f"{root}/archived").filter(F.col("batch") == batch)
+    commits = Commits(rows.sparkSession, root)
+    kept = stored(rows, "archive")
+    days = bronze.day_folders(F.col("archived_at"))
+    sizes = sizes_of(kept, days)
+    marks = kept.groupBy("topic", "partition").agg(F.max("offset").alias("last")).collect()
     for (table,) in kept.select("table_name").distinct().collect():
         part = kept.filter(F.col("table_name") == table).select(
             "topic", "error_reason", "raw_value", dlq.iso_utc(F.col("archived_at")).alias("archived_at"), F.col("archived_at").alias("_at")
         )
-        bronze.write_hourly(part, f"{root}/dlq/{table}", F.col("_at"), batch, fmt="json", drop=("_at",), replay=replay, ignoreNullFields="false")
-
-
-ARCHIVED = "topic string, partition int, offset bigint, table_name string, error_reason string, raw_value string, raw_base64 string, archived_at timestamp"
+        bronze.write_hourly(part, f"{root}/dlq/{table}", F.col("_at"), batch, fmt="json", drop=("_at",), ignoreNullFields="false")
+    commits.commit(commits.write(kept, "archived", days, sizes), marks={f"{r['topic']}/{r['partition']}": r["last"] for r in marks})
 
 
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(ARCHIVED + ", batch string").parquet(f"{root}/archived").drop("batch")
+    return Commits(spark, root).read("archived", bronze.stored_schema("archived"))
 
 
 def dlq_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,41 +111,49 @@ def dlq_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/result")
 
 
-def compact_hours(spark: SparkSession, root: str, table: str, rows_per_file: int = 1_000_000) -> DataFrame:
-    """Rewrites one Bronze table so that each hour has few large files.
-
-    The rows go into a new batch, which readers don't see until it is published in
-    place of the batches it was made from; so they find every row once at any
-    time. Replaced files stay for readers that began earlier. An hour of very
-    many rows gets several files. Returns rows per hour before and after.
-    """
-    hour = F.date_trunc("hour", "_ingested_at").alias("hour")
-    rows = bronze.bronze_scan(spark, root, table, keep_batch=True)
-    replaces = [r.batch for r in rows.select("batch").distinct().collect()]
-    before = stored(rows.groupBy(hour).agg(F.count(F.lit(1)).alias("rows_before")), "hour-sizes")
-    tag = bronze.COMPACTED + uuid.uuid4().hex
-    if replaces:
-        sized = rows.drop("batch").withColumn("_hour", hour).join(before.withColumnRenamed("hour", "_hour"), "_hour")
-        part = F.pmod(F.xxhash64("_partition", "_offset"), F.ceil(F.col("rows_before") / rows_per_file))
-        folders = sized.withColumns(bronze.hour_folders(F.col("_ingested_at"))).withColumn("batch", F.lit(tag))
-        folders.repartition(*bronze.HOUR_PARTS, part).drop("_hour", "rows_before").write.mode("append").partitionBy(*bronze.HOUR_PARTS, "batch").parquet(bronze.bronze_path(root, table))
-        bronze.publish(spark, root, table, tag, replaces)
-    after = bronze.bronze_scan(spark, root, table).groupBy(hour).agg(F.count(F.lit(1)).alias("rows_after"))
-    return before.join(after, "hour", "full_outer").select(F.lit(table).alias("table_name"), "hour", "rows_before", "rows_after")
+def rows_per_hour(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Rows of a Bronze table as they are read back, by hour."""
+    return bronze.bronze_scan(spark, root, table).groupBy(F.date_trunc("hour", "_ingested_at").alias("hour")).count()
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lands the change messages in several small files an hour, then compacts every table."""
+    """Lands the change messages in two runs, so that most hours have several files, then compacts every table."""
     configure(spark)
     root = run_folder(spark, "bronze_compaction")
-    msgs = D.distinct_messages(tables.change_messages(spark, data_dir))
-    parsed = ingest.parse(msgs, schemas(spark, data_dir)).persist()
-    try:
-        for table in TABLES:
-            bronze.bronze_sink(bronze.bronze_rows(parsed, table), root, table, "small-files", per_hour=4, replay=False)
-    finally:
-        parsed.unpersist()
-    return reduce(DataFrame.unionByName, [compact_hours(spark, root, t) for t in TABLES])
+    msgs = tables.change_messages(spark, data_dir)
+    for half in (0, 1):
+        lake.land(msgs.filter(F.col("offset") % 2 == half), schemas(spark, data_dir), root)
+    out = []
+    for table in TABLES:
+        before = stored(rows_per_hour(spark, root, table).withColumnRenamed("count", "rows_before"), "hour-sizes")
+        lake.compact(spark, root, bronze.bronze_table(table))
+        after = rows_per_hour(spark, root, table).withColumnRenamed("count", "rows_after")
+        out.append(before.join(after, "hour", "full_outer").select(F.lit(table).alias("table_name"), "hour", "rows_before", "rows_after"))
+    return reduce(DataFrame.unionByName, out)
+
+
+#: Messages up to this time are in the lake before the replay.
+REPLAY_AFTER = dt.datetime(2025, 2, 15)
+
+
+def utc(t: dt.datetime) -> Column:
+    return F.lit(t.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
+
+
+def replay_bronze(spark: SparkSession, data_dir: str, before: dt.datetime = REPLAY_AFTER) -> DataFrame:
+    """Fills and compacts Bronze up to a time, lands the whole change log again from its start, and returns what Bronze then holds."""
+    configure(spark)
+    root = run_folder(spark, "replay_bronze")
+    msgs, registry = tables.change_messages(spark, data_dir), schemas(spark, data_dir)
+    lake.land(msgs.filter(F.col("timestamp") < utc(before)), registry, root)
+    for table in TABLES:
+        lake.compact(spark, root, bronze.bronze_table(table))
+    lake.land(msgs, registry, root)
+    landed = [
+        bronze.bronze_records(spark, root, t).select(F.lit(topic_for(t)).alias("topic"), "partition", "offset", F.col("_op").alias("op"), F.col("_ingested_at").alias("ingested_at"))
+        for t in TABLES
+    ]
+    return reduce(DataFrame.unionByName, landed)
 
 
 def bronze_read_mixed_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,7 +182,7 @@ def silver_refresh(spark: SparkSession, data_dir: str, schema: str = SILVER_DATA
     """Lands the messages, rebuilds the five Silver tables from Bronze and stores them."""
     configure(spark)
     root = run_folder(spark, "silver_refresh")
-    ingest_batch(spark, data_dir, root)
+    lake.land(tables.change_messages(spark, data_dir), schemas(spark, data_dir), root)
     counts = []
     for name, (table, build) in silver.MODELS.items():
         full = materialize(spark, build(bronze.bronze_records(spark, root, table)), name, schema, f"{root}/warehouse")
@@ -283,17 +233,14 @@ def snapshot_to_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_redriven(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
-    """Lands the dead letters that pass today's rules; returns them parsed.
+    """Lands the dead letters that pass today's rules, each once however often this runs; returns them parsed.
 
-    They always form the batch ``redriven``, so a rerun replaces them instead of
-    landing them again.
+    A dead letter has its own position on the dead-letter topic. In the lake its
+    partition p becomes -1 - p, which no message of the change topics has.
     """
-    letters = dlq.as_source_messages(D.distinct_messages(tables.dead_letters(spark, data_dir)))
-    parsed = ingest.parse(letters, schemas(spark, data_dir)).filter(F.col("error_code").isNull())
-    passing = stored(parsed.select(*KEY, "_op", "_ingested_at", *[f"row_{t}" for t in TABLES]), "redriven")
-    for table in TABLES:
-        bronze.bronze_sink(bronze.bronze_rows(passing, table), root, table, "redriven")
-    return passing
+    letters, registry = dlq.as_source_messages(D.distinct_messages(tables.dead_letters(spark, data_dir))), schemas(spark, data_dir)
+    lake.land(letters.withColumn("partition", -1 - F.col("partition")), registry, root, rejects=False)
+    return ingest.parse(letters, registry).filter("error_code is null")
 
 
 def silver_after_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -311,36 +258,11 @@ def silver_after_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.drop_deletes(newest).select(*columns, F.col("_ingested_at").alias("last_seen_at"), "recovered")
 
 
-#: What is erased of a deleted customer, in the customers' own rows and in their orders.
-PERSONAL = {"customers": ["first_name", "last_name", "email", "mobile", "city", "country"], "orders": ["city", "country", "street", "additional_info"]}
-
-
-def erase_customers(spark: SparkSession, root: str) -> None:
-    """Nulls the personal data of deleted customers in the landed customers and orders.
-
-    A customer is deleted when the newest landed record of their id is a delete.
-    Only the hours that hold such a customer's rows are written again, each in
-    its own folder, so that the old values are gone from storage; compact a table
-    after an erasure, not before, since replaced files are left as they are.
-    """
-    latest = F.struct("_ingested_at", "_partition", "_offset")
-    customers = bronze.bronze_scan(spark, root, "customers").filter("customer_id is not null")
-    gone = stored(customers.groupBy("customer_id").agg(F.max_by("_op", latest).alias("_last")).filter("_last = 'delete'").select("customer_id", F.lit(True).alias("_gone")), "deleted-customers")
-    for table, personal in PERSONAL.items():
-        rows = bronze.bronze_scan(spark, root, table, keep_batch=True).join(gone, "customer_id", "left")
-        hours = rows.filter("_gone").select(F.date_trunc("hour", "_ingested_at").alias("_hour"), "batch").distinct()
-        touched = rows.withColumn("_hour", F.date_trunc("hour", "_ingested_at")).join(hours, ["_hour", "batch"], "left_semi").drop("_hour")
-        erased = touched.withColumns({c: F.when(F.col("_gone").isNull(), F.col(c)) for c in personal}).drop("_gone")
-        folders = stored(erased, "erased").withColumns(bronze.hour_folders(F.col("_ingested_at"))).repartition(*bronze.HOUR_PARTS)
-        folders.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*bronze.HOUR_PARTS, "batch").parquet(bronze.bronze_path(root, table))
-
-
 def erase_deleted_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lands customers and orders, erases the deleted customers, and returns the customers' history."""
     configure(spark)
     root = run_folder(spark, "erase_deleted_customers")
-    for table in PERSONAL:
-        landed = distinct_records(spark, data_dir, table).withColumnsRenamed({"partition": "_partition", "offset": "_offset"})
-        bronze.bronze_sink(landed, root, table, "full", replay=False)
-    erase_customers(spark, root)
+    mine = F.col("topic").isin(*[topic_for(t) for t in lake.PERSONAL])
+    lake.land(tables.change_messages(spark, data_dir).filter(mine), schemas(spark, data_dir), root)
+    lake.erase_customers(spark, root)
     return bronze.bronze_records(spark, root, "customers").select("partition", "offset", *silver.CUSTOMER_COLUMNS, "_op", "_ingested_at")

@@ -1,147 +1,79 @@
-"""Bronze and dead-letter storage: hourly Parquet and JSON folders.
+"""Layout of landed data: Bronze rows by hour, and what is kept of every message by day.
 
-Layout: ``<root>/bronze/<table>/year=YYYY/month=MM/day=DD/hour=HH/batch=<tag>/``
-with zero-padded text partition values taken from the UTC ingest time. The
-``batch`` folder names the write (a run or a stream micro-batch), and writes
-replace only the partitions they produce, so replaying a micro-batch replaces
-its own files and never touches other batches.
+Bronze lies in ``<root>/bronze/<table>/year=YYYY/month=MM/day=DD/hour=HH/write=<id>/``
+with zero-padded text levels taken from the UTC ingest time. The commit list
+(``commits.py``) says which of these folders are in force, so rows are read with
+``bronze_scan`` and not by listing the folders.
 """
 
 from __future__ import annotations
 
-import json
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from rowtide.sources.commits import Commits, values_of
 from rowtide.specs import TABLES, bronze_schema
 
 HOUR_PARTS = ["year", "month", "day", "hour"]
+#: One row per landed message, whichever side it went to.
+OUTCOMES = "topic string, partition int, offset bigint, table_name string, accepted boolean, op string, error_code string, ingested_at timestamp"
+DEAD_LETTERS = "dlq_topic string, partition int, offset bigint, value binary, error_code string, headers array<struct<key: string, value: binary>>"
+UNDECLARED = "topic string, table_name string, image string, _op string, _ingested_at timestamp, _partition int, _offset bigint"
+ARCHIVED = "topic string, partition int, offset bigint, table_name string, error_reason string, raw_value string, raw_base64 string, archived_at timestamp"
+#: Tables kept by day beside Bronze, with their columns.
+DAILY = {"outcomes": OUTCOMES, "dead_letters": DEAD_LETTERS, "undeclared": UNDECLARED, "archived": ARCHIVED}
 
 
 def hour_folders(ts: Column) -> dict[str, Column]:
     """Zero-padded UTC year, month, day and hour of ``ts``."""
-    return {
-        "year": F.date_format(ts, "yyyy"),
-        "month": F.date_format(ts, "MM"),
-        "day": F.date_format(ts, "dd"),
-        "hour": F.date_format(ts, "HH"),
-    }
+    return {"year": F.date_format(ts, "yyyy"), "month": F.date_format(ts, "MM"), "day": F.date_format(ts, "dd"), "hour": F.date_format(ts, "HH")}
 
 
-def bronze_rows(parsed: DataFrame, table: str) -> DataFrame:
-    """Accepted rows of one table with the Bronze columns, from ``ingest.parse`` output."""
-    spec = TABLES[table]
-    rows = parsed.filter(F.col(f"row_{table}").isNotNull()).select(
-        *[F.col(f"row_{table}.{c}").alias(c) for c in spec.column_names],
-        "_op",
-        "_ingested_at",
-        F.col("partition").alias("_partition"),
-        F.col("offset").alias("_offset"),
-    )
-    return rows
-
-
-def write_hourly(
-    df: DataFrame,
-    path: str,
-    ts: Column,
-    batch: str,
-    fmt: str = "parquet",
-    drop: tuple[str, ...] = (),
-    files_per_hour: int = 1,
-    replay: bool = True,
-    **options: str,
-) -> None:
-    """Appends ``df`` under hour folders of ``ts`` and a ``batch=<batch>`` folder.
-
-    Rows are hash-partitioned on the hour folder plus a deterministic spread of
-    ``files_per_hour`` buckets, so each hour gets that many files, written in
-    parallel, instead of one small file from every task. A ``replay`` overwrites
-    partitions dynamically, so it replaces exactly the folders of its own batch
-    tag; a first attempt only appends, which spares a commit per folder.
-    """
-    out = df.withColumns(hour_folders(ts)).withColumn("batch", F.lit(batch))
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(max(1, files_per_hour)))
-    tasks = max(df.sparkSession.sparkContext.defaultParallelism, df.rdd.getNumPartitions())
-    out = out.repartition(tasks, *HOUR_PARTS, spread).drop(*drop)
-    (
-        out.write.mode("overwrite" if replay else "append")
-        .option("partitionOverwriteMode", "dynamic")
-        .options(**options)
-        .partitionBy(*HOUR_PARTS, "batch")
-        .format(fmt)
-        .save(path)
-    )
-
-
-def bronze_path(root: str, table: str) -> str:
-    return f"{root.rstrip('/')}/bronze/{table}"
+def day_folders(ts: Column) -> dict[str, Column]:
+    return {name: c for name, c in hour_folders(ts).items() if name != "hour"}
 
 
-def files_per_hour(df: DataFrame, ts: Column) -> int:
-    """Files per hour folder so that an hour's files are about one input split each."""
-    hours = df.select(F.date_trunc("hour", ts)).distinct().count()
-    return max(1, -(-df.rdd.getNumPartitions() // max(hours, 1)))
+def between(folders: Iterable[str], first: str, last: str) -> list[str]:
+    """The day or hour folders from one hour to another, both written like ``2025013107``."""
+    times = {f: "".join(values_of(f)) for f in folders}
+    return [f for f, t in times.items() if first[: len(t)] <= t <= last[: len(t)]]
 
 
-def bronze_sink(rows: DataFrame, root: str, table: str, batch: str, per_hour: int = 1, replay: bool = True) -> None:
-    """Writes Bronze rows of one table (Snappy Parquet, statistics on)."""
-    write_hourly(rows, bronze_path(root, table), F.col("_ingested_at"), batch, files_per_hour=per_hour, replay=replay, compression="snappy")
+def bronze_table(table: str) -> str:
+    return f"bronze/{table}"
 
 
-COMPACTED = "compacted-"
+def stored_schema(name: str) -> StructType:
+    """Columns of a stored table: ``bronze/<table>`` or one of ``DAILY``."""
+    return StructType.fromDDL(DAILY[name]) if name in DAILY else bronze_schema(TABLES[name.removeprefix("bronze/")])
 
 
-def _rewrites(root: str, table: str) -> str:
-    return f"{root.rstrip('/')}/rewrites/{table}"
-
-
-def published(spark: SparkSession, root: str, table: str) -> tuple[list[str], list[str]]:
-    """Tags of the rewritten batches that are in force, and of the batches they stand for."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(_rewrites(root, table))
-    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
-        return [], []
-    rows = spark.read.schema("tag string, replaces array<string>").json(folder.toString()).collect()
-    return [r.tag for r in rows], [old for r in rows for old in r.replaces]
+def bronze_rows(parsed: DataFrame, table: str) -> DataFrame:
+    """Accepted rows of one table with the Bronze columns, from ``ingest.parse`` output."""
+    return parsed.filter(F.col(f"row_{table}").isNotNull()).select(
+        *[F.col(f"row_{table}.{c}").alias(c) for c in TABLES[table].column_names],
+        "_op",
+        "_ingested_at",
+        F.col("partition").alias("_partition"),
+        F.col("offset").alias("_offset"),
+    )
 
 
-def publish(spark: SparkSession, root: str, table: str, tag: str, replaces: list[str]) -> None:
-    """Puts a rewritten batch in force in place of others, by the appearance of one small file."""
-    path = spark._jvm.org.apache.hadoop.fs.Path
-    folder = _rewrites(root, table)
-    hidden, final = path(f"{folder}/.{tag}"), path(f"{folder}/{tag}.json")
-    files = final.getFileSystem(spark._jsc.hadoopConfiguration())
-    out = files.create(hidden)
-    out.write(json.dumps({"tag": tag, "replaces": replaces}).encode())
-    out.close()
-    if not files.rename(hidden, final):
-        raise OSError(f"could not publish {final}")
+def write_hourly(df: DataFrame, path: str, ts: Column, batch: str, fmt: str = "parquet", drop: tuple[str, ...] = (), **options: str) -> None:
+    """Writes ``df`` under hour folders of ``ts`` and a ``batch=<batch>`` folder, one file an hour.
 
+    For files that others read directly: a replay of the same batch replaces exactly its own folders.
+    """
+    out = df.withColumns(hour_folders(ts)).withColumn("batch", F.lit(batch)).repartition(*HOUR_PARTS).drop(*drop)
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**options).partitionBy(*HOUR_PARTS, "batch").format(fmt).save(path)
 
-def bronze_scan(spark: SparkSession, root: str, table: str, keep_batch: bool = False) -> DataFrame:
-    """Every Bronze row of one table with its declared schema.
 
-    Hour and batch folders are read as text partition columns and dropped, so
-    the result has the declared columns plus _op, _ingested_at, _partition and
-    _offset. Batches that a compaction has replaced, or that one is still writing,
-    are pruned. A table with no files yet reads as empty.
-    """
-    schema = bronze_schema(TABLES[table])
-    path = bronze_path(root, table)
-    for name in (*HOUR_PARTS, "batch"):
-        schema = schema.add(name, "string")
-    ready, replaced = published(spark, root, table)
-    try:
-        df = spark.read.schema(schema).parquet(path)
-    except Exception as e:  # a table that has never been written
-        if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
-            raise
-        df = spark.createDataFrame([], schema)
-    df = df.filter(~F.col("batch").startswith(COMPACTED) | F.col("batch").isin(ready))
-    if replaced:
-        df = df.filter(~F.col("batch").isin(replaced))
-    return df.drop(*HOUR_PARTS, *([] if keep_batch else ["batch"]))
+def bronze_scan(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Every Bronze row in force of one table, with its declared columns plus _op, _ingested_at, _partition and _offset."""
+    return Commits(spark, root).read(bronze_table(table), bronze_schema(TABLES[table]))
 
 
 def bronze_records(spark: SparkSession, root: str, table: str) -> DataFrame:

@@ -1,15 +1,10 @@
 """Structured Streaming jobs: continuous ingest, dead-letter archive and live tables.
 
 All jobs read their source from the earliest row, keep their own checkpoint and
-write through ``foreachBatch``. A micro-batch writes only folders tagged with
-its batch id, so a batch replayed after a failure replaces its own files.
-The ingest clock is the message timestamp, so how rows fall into micro-batches
-never changes a value.
-
-Exact copies of a message (same topic, partition and offset) are dropped within
-a micro-batch, and across micro-batches by comparing with the positions that
-earlier batches landed. Messages may arrive in any order. Copies share their
-timestamp, so only positions from the batch's own time span are read.
+write through ``foreachBatch``. The ingest clock is the message timestamp, so how
+rows fall into micro-batches never changes a value. Messages may arrive in any
+order and more than once, and a micro-batch may run again after a failure: each
+message is landed once, since its position is looked up in the lake itself.
 """
 
 from __future__ import annotations
@@ -21,12 +16,12 @@ from pyspark.sql.streaming import StreamingQuery
 from rowtide.operators import decode as D
 from rowtide.operators import dlq, ingest
 from rowtide.operators.silver import latest_by_key
-from rowtide.plans import landing
+from rowtide.plans import lake, landing
 from rowtide.session import configure, run_folder
 from rowtide.sources import tables
+from rowtide.sources.commits import Commits
 
 KEY = D.MESSAGE_KEY
-POSITIONS = "topic string, partition int, offset bigint, timestamp timestamp, batch bigint"
 #: Consecutive offsets of one partition whose messages are counted in one state row.
 OFFSETS = 10_000
 
@@ -39,7 +34,7 @@ def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame |
     return spark.read.schema(schema).parquet(path)
 
 
-def file_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+def file_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 1000) -> DataFrame:
     """A table's Parquet files (``<name>*.parquet``) read as a stream, oldest file first."""
     pattern = f"{data_dir.rstrip('/')}/{name}*.parquet"
     schema = spark.read.parquet(pattern).schema
@@ -64,52 +59,21 @@ def kafka_stream(spark: SparkSession, servers: str, topics: list[str], flush_row
     )
 
 
-class LandedPositions:
-    """Positions of landed messages, one folder per batch, sorted by message time."""
-
-    def __init__(self, root: str):
-        self.path = f"{root}/_positions"
-
-    def unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The distinct messages of a batch that no earlier batch has landed."""
-        fresh = batch.dropDuplicates(KEY)
-        first, last = batch.agg(F.min("timestamp"), F.max("timestamp")).first()
-        earlier = read_if_written(batch.sparkSession, self.path, POSITIONS)
-        if earlier is None or first is None:
-            return fresh
-        span = earlier.filter((F.col("batch") < batch_id) & F.col("timestamp").between(first, last))
-        return fresh.join(span.select(*KEY), KEY, "left_anti").select(*batch.columns)
-
-    def commit(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*KEY, "timestamp").sortWithinPartitions("timestamp").withColumn("batch", F.lit(batch_id).cast("long"))
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.path)
-
-
 class IngestWriter:
-    """``foreachBatch`` body of the streaming ingest: decode, land, then note the positions."""
+    """``foreachBatch`` body of the streaming ingest: lands what the lake doesn't hold yet."""
 
-    def __init__(self, schemas: DataFrame, root: str, stream_id: str):
+    def __init__(self, schemas: DataFrame, root: str):
         self.schemas = schemas
         self.root = root
-        self.stream_id = stream_id
-        self.landed = LandedPositions(root)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = self.landed.unseen(batch, batch_id).persist()
-        try:
-            landing.land(ingest.parse(fresh, self.schemas), self.root, f"{self.stream_id}-{batch_id:012d}")
-            self.landed.commit(fresh, batch_id)
-        finally:
-            fresh.unpersist()
+        lake.land(batch, self.schemas, self.root)
 
 
-def start_ingest(
-    source: DataFrame, schemas: DataFrame, root: str, checkpoint: str, stream_id: str, trigger: dict | None = None
-) -> StreamingQuery:
-    """Starts the continuous ingest. Default trigger: every 30 seconds."""
-    writer = source.writeStream.foreachBatch(IngestWriter(schemas, root, stream_id))
-    writer = writer.option("checkpointLocation", checkpoint).queryName(f"ingest-{stream_id}")
-    return writer.trigger(**(trigger or {"processingTime": "30 seconds"})).start()
+def start_ingest(source: DataFrame, schemas: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Starts the continuous ingest. By default it looks every second whether a flush is due, which the source decides."""
+    writer = source.writeStream.foreachBatch(IngestWriter(schemas, root)).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"processingTime": "1 second"})).start()
 
 
 def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,11 +85,10 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.writer_schemas(spark, data_dir),
         root,
         f"{root}/_checkpoint",
-        "ingest",
         {"availableNow": True},
     )
     q.awaitTermination()
-    return landing.read_outcomes(spark, root)
+    return lake.read_outcomes(spark, root)
 
 
 class ArchiveWriter:
@@ -134,15 +97,10 @@ class ArchiveWriter:
     def __init__(self, root: str, stream_id: str):
         self.root = root
         self.stream_id = stream_id
-        self.landed = LandedPositions(root)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = self.landed.unseen(batch, batch_id).persist()
-        try:
-            landing.write_archive(dlq.archive_rows(fresh), self.root, f"{self.stream_id}-{batch_id:012d}")
-            self.landed.commit(fresh, batch_id)
-        finally:
-            fresh.unpersist()
+        fresh = lake.without_landed(batch, Commits(batch.sparkSession, self.root), "archived").dropDuplicates(KEY)
+        landing.write_archive(dlq.archive_rows(fresh), self.root, f"{self.stream_id}-{batch_id:012d}")
 
 
 def dlq_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.operators import changes, checks, rules
-from rowtide.plans import landing
+from rowtide.operators import changes, checks, dlq, rules
+from rowtide.plans import lake, landing
 from rowtide.session import run_folder
 from rowtide.sources import bronze, tables
+from rowtide.sources.commits import Commits
 from rowtide.specs import TABLES
 from rowtide.streaming import jobs
 
@@ -29,23 +30,13 @@ def registry(spark, small_dir):
 
 
 class StopsOnce(jobs.IngestWriter):
-    """Fails in its second batch, after part of the Bronze tables is written."""
+    """Fails in its second batch, after everything is written and before it is committed."""
 
     def __call__(self, batch, batch_id):
-        if batch_id == 1:
-            sink, written = bronze.bronze_sink, []
-
-            def failing(*args, **more):
-                if len(written) == 2:
-                    raise RuntimeError("stopped on purpose")
-                written.append(sink(*args, **more))
-
-            bronze.bronze_sink = failing
-            try:
-                super().__call__(batch, batch_id)
-            finally:
-                bronze.bronze_sink = sink
-        super().__call__(batch, batch_id)
+        with pytest.MonkeyPatch.context() as patch:
+            if batch_id == 1:
+                patch.setattr(Commits, "commit", lambda *_, **__: 1 / 0)
+            super().__call__(batch, batch_id)
 
 
 def test_restarted_stream_lands_every_message_once(spark, small_dir, registry):
@@ -55,14 +46,14 @@ def test_restarted_stream_lands_every_message_once(spark, small_dir, registry):
     source.union(copies).repartition(4, F.rand(3)).write.parquet(f"{root}/in/change_messages.parquet")
 
     def run(writer):
-        stream = jobs.file_stream(spark, f"{root}/in", "change_messages").writeStream.foreachBatch(writer(registry, root, "t"))
+        stream = jobs.file_stream(spark, f"{root}/in", "change_messages", 1).writeStream.foreachBatch(writer(registry, root))
         stream.option("checkpointLocation", f"{root}/state").trigger(availableNow=True).start().awaitTermination()
 
-    with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+    with pytest.raises(StreamingQueryException, match="division by zero"):
         run(StopsOnce)
     run(jobs.IngestWriter)
     landed = [bronze.bronze_records(spark, root, t).select(F.lit(f"cdc.APP.{TABLES[t].topic_table}").alias("topic"), "partition", "offset") for t in TABLES]
-    dead = spark.read.parquet(f"{root}/dead_letters").select(F.expr("substring(dlq_topic, 5)").alias("topic"), "partition", "offset")
+    dead = lake.read_dead_letters(spark, root).select(F.expr("substring(dlq_topic, 5)").alias("topic"), "partition", "offset")
     got = sorted(map(tuple, reduce(DataFrame.union, [*landed, dead]).collect()))
     assert got == sorted(map(tuple, source.select("topic", "partition", "offset").distinct().collect()))
 
@@ -95,12 +86,11 @@ def test_merge_equals_full_build(spark, small_dir):
 
 
 def test_tables_without_a_declared_shape_are_kept(spark, registry):
-    from rowtide.operators import dlq, ingest
-
     root = run_folder(spark, "test-undeclared")
     rows = [message(1, "VOUCHERS", 1, op="c", after={"CODE": "x"}), message(2, "VOUCHERS", 1, op="c"), message(3, "PRODUCTS", 1, op="c", after={"ITEM_ID": 1})]
-    landing.land(ingest.parse(spark.createDataFrame(rows, MESSAGES), registry), root, "one")
-    assert [(r.table_name, json.loads(r.image), r._offset) for r in spark.read.parquet(f"{root}/undeclared").collect()] == [("vouchers", {"CODE": "x"}, 1)]
+    lake.land(spark.createDataFrame(rows, MESSAGES), registry, root)
+    kept = Commits(spark, root).read("undeclared", bronze.stored_schema("undeclared"))
+    assert [(r.table_name, json.loads(r.image), r._offset) for r in kept.collect()] == [("vouchers", {"CODE": "x"}, 1)]
     letters = spark.createDataFrame([("dlq.cdc.APP.VOUCHERS", 0, 2, None, "é".encode(), dt.datetime(2025, 2, 1, 4), [("kafka_dlt-exception-message", b"why")])], MESSAGES)
     landing.write_archive(dlq.archive_rows(letters), root, "one")
     assert [(r.offset, r.raw_value) for r in landing.read_archive(spark, root).collect()] == [(2, "é")]

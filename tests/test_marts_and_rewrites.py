@@ -1,14 +1,11 @@
-"""Marts, reconciliation, compaction and erasure on small invented rows with hand-computed results."""
+"""Marts, reconciliation and status steps on small invented rows with hand-computed results."""
 
 import datetime as dt
 
 from pyspark.sql import functions as F
 
 from rowtide.operators import changes
-from rowtide.plans import landing, marts
-from rowtide.session import run_folder
-from rowtide.sources import bronze
-from rowtide.specs import TABLES, bronze_schema
+from rowtide.plans import marts
 
 
 def at(day, hour=0):
@@ -43,26 +40,3 @@ def test_status_steps_take_the_smallest_keys(spark):
     rows = spark.createDataFrame([(5, "A"), (1, "A"), (2, "B"), (9, "B"), (3, "C")], "order_id long, order_status string")
     moved = changes.advance_status(rows, [("A", "B"), ("B", "C")], cap=1).collect()
     assert [tuple(r) for r in moved] == [(1, "A", "C")]
-
-
-def test_compaction_and_erasure_keep_every_row(spark):
-    root = run_folder(spark, "test-rewrites")
-    empty = {c.name: None for c in TABLES["customers"].columns}
-
-    def rows(*versions):
-        made = [{**empty, "customer_id": i, "email": f"{i}@example.org", "_op": op, "_ingested_at": at(1, hour), "_partition": 0, "_offset": offset} for i, op, hour, offset in versions]
-        return spark.createDataFrame(made, bronze_schema(TABLES["customers"]))
-
-    def seen():
-        return sorted((r._offset, r.customer_id, r.email) for r in bronze.bronze_scan(spark, root, "customers").collect())
-
-    bronze.bronze_sink(rows((1, "c", 1, 0), (2, "c", 1, 1), (3, "c", 2, 2)), root, "customers", "one", replay=False)
-    bronze.bronze_sink(rows((1, "delete", 3, 3), (2, "delete", 1, 4), (2, "c", 4, 5)), root, "customers", "two", replay=False)
-    landing.erase_customers(spark, root)
-    kept = [(0, 1, None), (1, 2, "2@example.org"), (2, 3, "3@example.org"), (3, 1, None), (4, 2, "2@example.org"), (5, 2, "2@example.org")]
-    assert seen() == kept
-    bronze.bronze_sink(rows((8, "c", 1, 8)), root, "customers", bronze.COMPACTED + "unfinished", replay=False)
-    assert seen() == kept
-    counts = landing.compact_hours(spark, root, "customers", rows_per_file=2).collect()
-    assert sorted((r.hour.hour, r.rows_before, r.rows_after) for r in counts) == [(1, 3, 3), (2, 1, 1), (3, 1, 1), (4, 1, 1)]
-    assert seen() == kept
