@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.llm.tables import free_name
 from rowtide.session import stored
 from rowtide.sources.tables import read_table
 
@@ -45,10 +46,11 @@ def without_repeated_lines(docs: DataFrame, host: str = "host", text: str = "tex
     stays null, a page that had only repeated lines becomes empty, and rows
     without a host are left alone. Repeated rows are pages of their own.
     """
-    often = repeated_lines(docs, host, text, ratio, least)
-    joined = docs.join(often, F.col(host) == F.col("_host"), "left")
-    kept = F.array_join(F.filter(_lines(F.col(text)), lambda line: ~F.array_contains("_repeated", _key(line))), "\n")
-    cleaned = F.when(F.col("_repeated").isNull(), F.col(text)).otherwise(kept)
+    site, lines = free_name(docs, "site"), free_name(docs, "repeated")
+    often = repeated_lines(docs, host, text, ratio, least).toDF(site, lines)
+    joined = docs.join(often, F.col(host) == F.col(site), "left")
+    kept = F.array_join(F.filter(_lines(F.col(text)), lambda line: ~F.array_contains(lines, _key(line))), "\n")
+    cleaned = F.when(F.col(lines).isNull(), F.col(text)).otherwise(kept)
     return joined.select(*[cleaned.alias(c) if c == text else F.col(c) for c in docs.columns])
 
 
@@ -56,7 +58,7 @@ def page_lines(html: Column) -> Column:
     """The visible text of a page, one line for each block element."""
     hidden = F.regexp_replace(html, r"(?is)<!--.*?-->|<(script|style|head)\b.*?</\1\s*>", "")
     blocks = F.regexp_replace(hidden, r"(?i)<\s*/?\s*(address|article|aside|blockquote|br|div|dd|dt|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|td|th|tr|ul)\b[^>]*>", "\n")
-    return F.regexp_replace(F.regexp_replace(blocks, r"<[^>]*>", ""), r"[ \t\r\f]*\n\s*", "\n")
+    return F.regexp_replace(F.regexp_replace(blocks, r"<[^>]*>", ""), r"(?<![ \t\r\f])[ \t\r\f]*+\n\s*", "\n")
 
 
 def cleaned_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.llm.tables import free_name, looked_up, numbered
 from rowtide.llm.words import ALPHANUMERIC, text_slices, words_of
 from rowtide.session import stored
 from rowtide.sources.tables import read_table
@@ -239,8 +240,10 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def without_passages(docs: DataFrame, items: DataFrame, width: int = 10, slack: int = SLACK) -> DataFrame:
     """The documents that hold no window of any item, exactly or nearly, with all their columns.
 
-    Documents are told apart by ``doc_id``: rows that share an id go together,
-    and rows without one stay.
+    Every row is judged by itself, also if its id is missing or repeated.
     """
-    hit = contaminated_words(build_index(docs), items, width, slack).filter("n_hit + n_near > 0").select(F.col("doc_id").alias("_hit")).distinct()
-    return docs.join(hit, docs.doc_id == F.col("_hit"), "left_anti")
+    rows, number = numbered(docs)
+    name = free_name(rows, "hit")
+    found = contaminated_words(build_index(rows.select(F.col(number).alias("doc_id"), "text")), items, width, slack)
+    hit = stored(found.filter("n_hit + n_near > 0").select(F.col("doc_id").alias(name)), "contaminated-documents")
+    return rows.join(looked_up(hit), F.col(number) == F.col(name), "left_anti").drop(number)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.llm.components import connected_components, joined
-from rowtide.llm.tables import in_pair_blocks
+from rowtide.llm.tables import free_name, in_pair_blocks, looked_up, numbered
 from rowtide.llm.words import NON_SPACE, mix, shingle_sets, text_slices, words_of
 from rowtide.session import stored
 from rowtide.sources.tables import read_table
@@ -148,38 +148,73 @@ def _regions(batches: Iterable[pa.RecordBatch], least: int) -> Iterator[pa.Recor
         yield mark(held.slice(0, 1))
 
 
-def linked_sets(grams: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of sets whose intersection is at least ``percent`` of their union, by counting shared members."""
+def _spans(starts: np.ndarray, sizes: np.ndarray, limit: int = 1 << 21) -> Iterator[np.ndarray]:
+    """Positions of several ranges one after another, in pieces of about ``limit``."""
+    ends = np.cumsum(sizes)
+    at = 0
+    while at < len(sizes):
+        done = ends[at - 1] if at else 0
+        to = max(at + 1, int(np.searchsorted(ends, done + limit, side="right")))
+        own = sizes[at:to]
+        yield np.arange(own.sum()) + np.repeat(starts[at:to] - np.cumsum(own) + own, own)
+        at = to
+
+
+def linked_groups(grams: np.ndarray, offsets: np.ndarray, percent: int) -> np.ndarray:
+    """Labels of sets that are linked, directly or over others, by an intersection of ``percent`` of their union or more.
+
+    Two such sets share one of their rarest members, so a set is compared only with
+    those that it meets there. Of these, sets already in its group are left out: in a
+    dense group the first set ties nearly all, and hardly any comparison is left.
+    """
     n, sizes = len(offsets) - 1, np.diff(offsets)
+    label = np.arange(n)
+    members, ids, often = np.unique(grams, return_inverse=True, return_counts=True)
     owner = np.repeat(np.arange(n), sizes)
-    order = np.argsort(grams, kind="stable")
-    grams, owner = grams[order], owner[order]
-    begin = np.flatnonzero(np.concatenate(([True], grams[1:] != grams[:-1]))) if len(grams) else np.empty(0, np.int64)
-    rank = np.arange(len(grams)) - np.repeat(begin, np.diff(np.append(begin, len(grams))))
-    keep = np.flatnonzero(rank)
-    ends = np.cumsum(rank[keep])
-    pairs, counts = np.empty(0, np.int64), np.empty(0, np.int64)
-    at, step = 0, 1 << 22
-    while at < len(keep):
-        base = ends[at - 1] if at else 0
-        to = max(at + 1, int(np.searchsorted(ends, base + step, side="right")))
-        own, times = keep[at:to], rank[keep[at:to]]
-        back = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + 1
-        later = np.repeat(own, times)
-        seen, number = np.unique(owner[later - back] * n + owner[later], return_counts=True)
-        pairs, where = np.unique(np.concatenate((pairs, seen)), return_inverse=True)
-        counts = np.bincount(where, np.concatenate((counts, number))).astype(np.int64)
-        at = to
-    a, b = pairs // max(n, 1), pairs % max(n, 1)
-    fit = 100 * counts >= percent * (sizes[a] + sizes[b] - counts)
-    return a[fit], b[fit]
+    rarest = np.lexsort((ids, often[ids], owner))
+    place = np.arange(len(ids)) - np.repeat(offsets[:-1], sizes)
+    rare = rarest[place < np.repeat(sizes + (-percent * sizes) // 100 + 1, sizes)]
+    own_rare, first_rare = ids[rare], np.searchsorted(owner[rare], np.arange(n + 1))
+    meets, begin, until = np.empty(0, np.int64), np.zeros(len(members), np.int64), np.zeros(len(members), np.int64)
+    mark = np.zeros(len(members), bool)
+    for a in range(n):
+        if a & (a - 1) == 0 or a % 512 == 0:  # forget members whose sets are all in one group by now
+            left = np.flatnonzero(owner[rare] >= a)
+            left = left[np.argsort(own_rare[left], kind="stable")]
+            cuts = np.flatnonzero(np.diff(own_rare[left], prepend=-1))
+            meets, groups = owner[rare][left], label[owner[rare][left]]
+            begin[:], until[:] = 0, 0
+            if len(left):
+                mixed = np.minimum.reduceat(groups, cuts) != np.maximum.reduceat(groups, cuts)
+                begin[own_rare[left][cuts[mixed]]] = cuts[mixed]
+                until[own_rare[left][cuts[mixed]]] = np.append(cuts[1:], len(left))[mixed]
+        rows = own_rare[first_rare[a] : first_rare[a + 1]]
+        near = np.zeros(n, bool)
+        for at in _spans(begin[rows], until[rows] - begin[rows]):
+            near[meets[at]] = True
+        near[: a + 1] = False
+        others = np.flatnonzero(near & (label != label[a]))
+        if not len(others):
+            continue
+        mark[ids[offsets[a] : offsets[a + 1]]] = True
+        shared = np.zeros(len(others), np.int64)
+        for lo in range(0, len(others), 256):
+            some = others[lo : lo + 256]
+            hits = np.concatenate([mark[at_ids] for at_ids in (ids[at] for at in _spans(offsets[some], sizes[some]))])
+            shared[lo : lo + 256] = np.add.reduceat(hits.astype(np.int64), np.cumsum(sizes[some]) - sizes[some])
+        mark[ids[offsets[a] : offsets[a + 1]]] = False
+        tied = others[100 * shared >= percent * (sizes[a] + sizes[others] - shared)]
+        if len(tied):
+            joint = np.unique(np.append(label[tied], label[a]))
+            label[np.isin(label, joint)] = joint[0]
+    return label
 
 
 def _confirm(table: pa.Table, width: int, percent: int) -> pa.Table:
     """Edges of one work unit's exact links, shortened to one per document."""
     table = table.combine_chunks()
     grams, offsets = shingle_sets(words_of(table.column("text"), NON_SPACE), width)
-    low = joined(table.num_rows, *linked_sets(grams, offsets, percent))
+    low = linked_groups(grams, offsets, percent)
     far = np.flatnonzero(low != np.arange(table.num_rows))
     ids = table.column("node").to_numpy()
     return pa.table({"a": ids[far], "b": ids[low[far]]})
@@ -222,10 +257,12 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
     near = stored(forest.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(partial(_regions, least=least), "a long, b long, tree int, top long"), "candidates")
     ties = near.filter("b is null").select("a", "tree", "top")
     ties = ties.join(ties.groupBy("tree", "top").agg(F.min("a").alias("b")), ["tree", "top"]).select("a", "b")
-    regions = connected_components(near.filter("b is not null").select("a", "b").union(ties))
+    regions = stored(connected_components(near.filter("b is not null").select("a", "b").union(ties)), "regions")
 
-    texts = docs.join(regions.hint("shuffle_hash"), docs.doc_id == regions.node).select("node", "text", F.col("component").alias("region"))
-    units = in_pair_blocks(texts, "region", "node", floor=128)
+    # A long text counts as several rows, one for about 64 words.
+    weighed = docs.withColumn("weight", F.floor(F.length("text") / 400) + 1)
+    texts = weighed.join(looked_up(regions), docs.doc_id == regions.node).select("node", "text", "weight", F.col("component").alias("region"))
+    units = in_pair_blocks(texts, "region", "node", floor=128, weight="weight").drop("weight")
     links = units.groupBy("bin", "left", "right").applyInArrow(lambda unit: _confirm(unit, width, percent), "a long, b long")
     groups = connected_components(links)
 
@@ -241,11 +278,14 @@ def without_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5)
     Every row is a document of its own, also if its id is missing or repeated.
     Rows without words are in no group and stay.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), percent, width).select(F.col("doc_id").alias("_of"), "component_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    kept = rows.select("_row", "doc_id").join(groups, F.col("_row") == F.col("_of")).groupBy("component_id").agg(F.min(order)["_row"].alias("_kept"))
-    return rows.join(kept, F.col("_row") == F.col("_kept"), "left_semi").drop("_row")
+    rows, number = numbered(docs)
+    groups = near_duplicates(rows.select(F.col(number).alias("doc_id"), "text"), percent, width).select(F.col("doc_id").alias("row"), "component_id")
+    ids = rows.select(F.col(number).alias("row"), F.col("doc_id").alias("id")).join(groups, "row")
+    order = F.struct(F.col("id").isNull(), "id", "row")
+    kept = ids.groupBy("component_id").agg(F.min(order)["row"].alias("kept"))
+    name = free_name(rows, "dropped")
+    dropped = stored(ids.join(kept, "component_id").filter("row != kept").select(F.col("row").alias(name)), "dropped-documents")
+    return rows.join(looked_up(dropped), F.col(number) == F.col(name), "left_anti").drop(number)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

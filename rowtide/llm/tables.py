@@ -1,4 +1,4 @@
-"""Groups cut into pieces that one task can hold."""
+"""Groups cut into pieces that one task can hold, and rows that are told apart without an id."""
 
 from __future__ import annotations
 
@@ -9,18 +9,40 @@ from rowtide.session import stored
 
 #: Rows that one task holds of a group at most, twice.
 BLOCK = 4096
+#: Rows of a few numbers that are sent to every task at most.
+SENT = 1_000_000
 
 
-def in_pair_blocks(rows: DataFrame, group: str, spread: str, floor: int) -> DataFrame:
+def free_name(rows: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``rows`` has it."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` stored with a number of its own for every row, and the name of that column."""
+    name = free_name(docs, "row_number")
+    return stored(docs.withColumn(name, F.monotonically_increasing_id()), "numbered-documents"), name
+
+
+def looked_up(side: DataFrame) -> DataFrame:
+    """A stored table of a few numbers a row as one side of a join: sent to every task if it is small, else shuffled and hashed."""
+    return F.broadcast(side) if side.count() <= SENT else side.hint("shuffle_hash")
+
+
+def in_pair_blocks(rows: DataFrame, group: str, spread: str, floor: int, weight: str | None = None) -> DataFrame:
     """Adds ``bin``, ``left``, ``right`` and ``block``: work units in which every pair of a group meets.
 
     Groups of up to ``floor`` rows stay whole, several to a bin. A larger group is
     cut into blocks by a hash of ``spread``, and every pair of blocks becomes a
     unit of its own; its rows are repeated once per block. There are at most 16
     blocks until a block reaches 4,096 rows, more beyond that, so a unit never
-    holds more than about 8,192 rows. ``block`` is a row's own block.
+    holds more than about 8,192 rows. ``block`` is a row's own block. A column
+    ``weight`` makes a row count as several.
     """
-    sizes = stored(rows.groupBy(group).count(), "group-sizes")
+    sizes = stored(rows.groupBy(group).agg(F.sum(F.lit(1) if weight is None else F.col(weight)).alias("count")), "group-sizes")
     total = sizes.agg(F.sum("count")).first()[0] or 0
     size = F.least(F.lit(BLOCK), F.greatest(F.lit(floor), F.ceil(F.col("count") / 16)))
     large = stored(
