@@ -237,12 +237,14 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return contaminated_words(build_index(read_table(spark, data_dir, "documents")), read_table(spark, data_dir, "benchmark"))
 
 
-def without_passages(docs: DataFrame, items: DataFrame, width: int = 10, slack: int = SLACK) -> DataFrame:
+def without_passages(docs: DataFrame, items: DataFrame, width: int = 10, slack: int = SLACK, in_files: bool = False) -> DataFrame:
     """The documents that hold no window of any item, exactly or nearly, with all their columns.
 
     Every row is judged by itself, also if its id is missing or repeated.
+    ``in_files`` tells that ``docs`` is read straight from Parquet files, which
+    spares a copy of it.
     """
-    rows, number = numbered(docs)
+    rows, number = numbered(docs, in_files)
     name = free_name(rows, "hit")
     found = contaminated_words(build_index(rows.select(F.col(number).alias("doc_id"), "text")), items, width, slack)
     hit = stored(found.filter("n_hit + n_near > 0").select(F.col("doc_id").alias(name)), "contaminated-documents")

@@ -153,17 +153,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), *main_language())
 
 
-def _recognised(batches: Iterable[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = pa.record_batch([pa.nulls(batch.num_rows, pa.int64()), batch.column("text")], names=["doc_id", "text"])
-        known = [bool(found) for part in _identify([rows], model) for found in part.column("languages").to_pylist()]
-        yield batch.filter(pa.array(known, pa.bool_()))
-
-
 def in_known_languages(docs: DataFrame) -> DataFrame:
     """The documents in which a language is recognised, with all their columns; learned from their own ``lang``.
 
     Every row is judged by itself, also if its id is missing or repeated.
     """
     shared = docs.sparkSession.sparkContext.broadcast(learn_languages(docs))
-    return docs.mapInArrow(partial(_recognised, model=shared), docs.schema)
+
+    def recognised(text: pa.Array) -> pa.Array:
+        rows = pa.record_batch([pa.nulls(len(text), pa.int64()), text], names=["doc_id", "text"])
+        return pa.array([bool(found) for part in _identify([rows], shared) for found in part.column("languages").to_pylist()], pa.bool_())
+
+    return docs.filter(F.arrow_udf(recognised, "boolean")("text"))

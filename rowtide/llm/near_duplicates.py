@@ -272,13 +272,14 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
     return out.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
-def without_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
+def without_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, in_files: bool = False) -> DataFrame:
     """One document of each group of near duplicates, with all its columns: the one with the smallest id.
 
     Every row is a document of its own, also if its id is missing or repeated.
-    Rows without words are in no group and stay.
+    Rows without words are in no group and stay. ``in_files`` tells that ``docs`` is
+    read straight from Parquet files, which spares a copy of it.
     """
-    rows, number = numbered(docs)
+    rows, number = numbered(docs, in_files)
     groups = near_duplicates(rows.select(F.col(number).alias("doc_id"), "text"), percent, width).select(F.col("doc_id").alias("row"), "component_id")
     ids = rows.select(F.col(number).alias("row"), F.col("doc_id").alias("id")).join(groups, "row")
     order = F.struct(F.col("id").isNull(), "id", "row")

@@ -21,10 +21,20 @@ def free_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
-    """``docs`` stored with a number of its own for every row, and the name of that column."""
+def numbered(docs: DataFrame, in_files: bool = False) -> tuple[DataFrame, str]:
+    """``docs`` with a number of its own for every row, and the name of that column.
+
+    With ``in_files``, for a table read straight from Parquet files, the number is
+    made of the file's and the row's place in it. Otherwise the rows are stored once more.
+    """
     name = free_name(docs, "row_number")
-    return stored(docs.withColumn(name, F.monotonically_increasing_id()), "numbered-documents"), name
+    if not in_files:
+        return stored(docs.withColumn(name, F.monotonically_increasing_id()), "numbered-documents"), name
+    path, number = free_name(docs, "file_path"), free_name(docs, "file_number")
+    files = sorted(r[0] for r in docs.select("_metadata.file_path").distinct().collect())
+    places = docs.sparkSession.createDataFrame([(f, i << 40) for i, f in enumerate(files)], f"`{path}` string, `{number}` long")
+    rows = docs.select("*", F.col("_metadata.file_path").alias(path), F.col("_metadata.row_index").alias(name)).join(F.broadcast(places), path)
+    return rows.select(*docs.columns, (F.col(number) + F.col(name)).alias(name)), name
 
 
 def looked_up(side: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from rowtide.llm.boilerplate import without_repeated_lines
 from rowtide.llm.decontamination import without_passages
 from rowtide.llm.language import in_known_languages
 from rowtide.llm.near_duplicates import linked_groups, without_near_duplicates
+from rowtide.llm.tables import numbered
 
 NAMES = ["row_number", "ROW_NUMBER_", "dropped", "hit", "site", "repeated", "_host", "_repeated", "_hit", "_unknown", "_row", "row", "id", "node", "weight", "component_id", "languages"]
 
@@ -17,7 +18,7 @@ def documents(spark, rows):
 
 def kept(found):
     rows = found.collect()
-    assert all(tuple(r)[4:] == tuple(range(len(NAMES))) for r in rows)
+    assert found.columns[4:] == NAMES and all(tuple(r)[4:] == tuple(range(len(NAMES))) for r in rows)
     return sorted((r.text or "", r.doc_id or 0) for r in rows)
 
 
@@ -57,3 +58,12 @@ def test_groups_equal_a_comparison_of_all_pairs():
                     label = [low if x == high else x for x in label]
         grams = np.concatenate([np.array(sorted(s), np.uint64) for s in sets])
         assert linked_groups(grams, np.concatenate(([0], np.cumsum([len(s) for s in sets]))), 80).tolist() == label
+
+
+def test_rows_in_files_are_numbered_by_their_place(spark, tmp_path):
+    rows = documents(spark, [(None, "a b"), (1, "a b"), (1, "a b"), (2, None)] * 50).repartition(3)
+    rows.write.parquet(f"{tmp_path}/docs with blank")
+    there = spark.read.parquet(f"{tmp_path}/docs with blank")
+    found, number = numbered(there, in_files=True)
+    assert found.columns == [*rows.columns, number] and found.select(number).distinct().count() == found.count() == 200
+    assert kept(without_near_duplicates(there, in_files=True)) == [("", 2)] * 50 + [("a b", 1)]
