@@ -21,12 +21,45 @@ def ts_ntz(t: dt.datetime) -> Column:
     return F.lit(t.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
 
 
+#: Keys per range on each level of the comparison, as powers of two.
+LEVELS = (16, 4)
+#: Ranges that are sent to every task at most; more are joined by a shuffle.
+RANGES = 1_000_000
+
+
+def differing_ranges(old: DataFrame, new: DataFrame, key: list[str], levels: tuple[int, ...] = LEVELS) -> tuple[DataFrame, DataFrame]:
+    """The rows of two versions of a table that lie in ranges of keys where the versions differ.
+
+    Each level compares a digest per range (number of rows and sum of their hashes)
+    and goes on with the differing ranges only, in smaller ones. Digests are added up
+    before they are shuffled, so equal ranges cost a scan and no exchange of rows.
+    Ranges are consecutive values of a single integer key, else of the keys' hash.
+    Rows with a null key always stay.
+    """
+    whole = len(key) == 1 and old.schema[key[0]].dataType.typeName() in ("integer", "long", "short", "byte")
+    place = F.col(key[0]).cast("long") if whole else F.xxhash64(*key)
+    known = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key])
+    columns = old.columns
+    fingerprint = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns]).cast("decimal(20,0)")
+    for bits in levels:
+        part = F.when(known, F.shiftright(place, bits))
+        one, two = (rows.select(*columns).groupBy(part.alias("_range")).agg(F.count("*").alias("n"), F.sum(fingerprint).alias("digest")) for rows in (old, new))
+        both = one.unionByName(two).filter("_range is not null").groupBy("_range")
+        # A range is equal if both versions have it with one and the same digest.
+        differ = both.agg(F.count("*").alias("sides"), F.count_distinct("n", "digest").alias("kinds")).filter("sides = 1 or kinds > 1")
+        differ = stored(differ.select("_range"), "differing-ranges")
+        side = F.broadcast(differ) if differ.count() <= RANGES else differ
+        old, new = (rows.withColumn("_part", part).join(side, F.col("_part").isNull() | (F.col("_part") == F.col("_range")), "left_semi").drop("_part") for rows in (old, new))
+    return old, new
+
+
 def capture_changes(old: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
     """Change events turning ``old`` into ``new``: c, u (full before and after) and d.
 
-    A full outer join on the key pairs the two versions; rows equal in every
-    column (nulls equal) give no event.
+    Only ranges of keys in which the versions differ are read into the full outer
+    join that pairs them. Rows equal in every column (nulls equal) give no event.
     """
+    old, new = differing_ranges(old, new, key)
     cols = old.columns
     o = old.select(*[F.col(c).alias(f"_o_{c}") for c in cols], F.lit(True).alias("_in_old"))
     n = new.select(*[F.col(c).alias(f"_n_{c}") for c in cols], F.lit(True).alias("_in_new"))

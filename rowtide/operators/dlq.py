@@ -62,3 +62,23 @@ def as_source_messages(dead_letters: DataFrame) -> DataFrame:
     return dead_letters.withColumn(
         "topic", F.regexp_replace(F.col("topic"), r"^dlq\.", "")
     )
+
+
+def outgoing(dead_letters: DataFrame, redriven: DataFrame) -> DataFrame:
+    """Rows as the message broker takes them: ``topic``, ``key``, ``value`` and ``headers``.
+
+    Takes the output of ``publish`` and messages to send back to their source topic,
+    whose headers stay except for the reason of the rejection. Keys are null.
+    """
+    key = F.lit(None).cast("binary").alias("key")
+    back = F.filter("headers", lambda h: ~h["key"].eqNullSafe(F.lit(REASON_HEADER))).alias("headers")
+    return dead_letters.select(F.col("dlq_topic").alias("topic"), key, "value", "headers").unionByName(redriven.select("topic", key, "value", back))
+
+
+def send(messages: DataFrame, target: str = "kafka", **options: str) -> None:
+    """Sends rows of ``outgoing`` unchanged, each to its own topic.
+
+    For Kafka, pass ``**{"kafka.bootstrap.servers": ..., "includeHeaders": "true"}``
+    (needs the connector). Any other target is a data source to append to.
+    """
+    messages.write.format(target).mode("append").options(**options).save()

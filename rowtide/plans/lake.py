@@ -103,6 +103,15 @@ def land(messages: DataFrame, schemas: DataFrame, root: str, rejects: bool = Tru
     commits.commit(reduce(dict.__or__, added, {}), marks=marks)
 
 
+def land_rows(spark: SparkSession, root: str, table: str, rows: DataFrame) -> None:
+    """Lands finished Bronze rows of one table, such as corrections, in one commit."""
+    rows = stored(rows, "bronze-rows")
+    levels = bronze.hour_folders(F.col("_ingested_at"))
+    commits = Commits(spark, root)
+    dealt = rows.repartition(*levels.values(), F.floor(F.col("_offset") / BLOCK))
+    commits.commit(commits.write(dealt, bronze.bronze_table(table), levels, sizes_of(rows, levels)))
+
+
 def read_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """One row per landed message, accepted or not."""
     return Commits(spark, root).read("outcomes", bronze.stored_schema("outcomes"))

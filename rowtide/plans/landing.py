@@ -40,6 +40,17 @@ def dlq_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored(dlq.publish(rejected), "dlq_publish")
 
 
+def publish_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sends all new dead letters, and the old ones that pass today's rules, to their topics; returns what was sent."""
+    configure(spark)
+    registry = schemas(spark, data_dir)
+    letters = dlq.as_source_messages(D.distinct_messages(tables.dead_letters(spark, data_dir)))
+    redriven = ingest.parse(letters, registry).filter("error_code is null")
+    sent = f"{run_folder(spark, 'publish_to_topics')}/topics"
+    dlq.send(dlq.outgoing(dlq_publish(spark, data_dir), redriven), "parquet", path=sent)
+    return spark.read.parquet(sent)
+
+
 def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
     letters = D.distinct_messages(tables.dead_letters(spark, data_dir))
     return dlq.archive_rows(letters)
@@ -266,3 +277,44 @@ def erase_deleted_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     lake.land(tables.change_messages(spark, data_dir).filter(mine), schemas(spark, data_dir), root)
     lake.erase_customers(spark, root)
     return bronze.bronze_records(spark, root, "customers").select("partition", "offset", *silver.CUSTOMER_COLUMNS, "_op", "_ingested_at")
+
+
+#: When the extract of the orders was taken.
+EXTRACT_TAKEN = dt.datetime(2025, 3, 29)
+#: Partition number of corrections. It is beyond all others, so that a correction comes last among equal times.
+CORRECTIONS = 2**31 - 1
+
+
+def correct_orders(spark: SparkSession, root: str, extract: DataFrame, taken: dt.datetime) -> None:
+    """Lands what an extract of all orders corrects in the lake, missed deletes included.
+
+    A correction bears the time of the extract, so any later change stays the newest
+    record of its order. Orders that already are as the extract has them get
+    none, so a second run, or one after an interruption, lands nothing twice.
+    """
+    columns = silver.ORDER_COLUMNS
+    known = bronze.bronze_records(spark, root, "orders").filter("order_id is not null")
+    newest = silver.latest_by_key(known, ["order_id"]).filter(F.col("_ingested_at") <= utc(taken))
+    later = known.filter(F.col("_ingested_at") > utc(taken)).select("order_id").distinct()
+    ours = newest.filter("_op is distinct from 'delete'").select(F.col("order_id").alias("id"), F.struct(*columns).alias("ours"))
+    theirs = extract.join(later, "order_id", "left_anti").select(F.col("order_id").alias("id"), F.struct(*columns).alias("theirs"))
+    wrong = ours.join(theirs, "id", "full_outer").filter(~F.col("ours").eqNullSafe(F.col("theirs")))
+    meta = [
+        F.when(F.col("theirs").isNull(), "delete").otherwise("r").alias("_op"),
+        utc(taken).alias("_ingested_at"),
+        F.lit(CORRECTIONS).alias("_partition"),
+        F.col("id").alias("_offset"),
+    ]
+    lake.land_rows(spark, root, "orders", wrong.select(F.coalesce("theirs", "ours").alias("row"), *meta).select("row.*", "_op", "_ingested_at", "_partition", "_offset"))
+
+
+def resync_orders(spark: SparkSession, data_dir: str, taken: dt.datetime = EXTRACT_TAKEN) -> DataFrame:
+    """Current orders after the lake was corrected by a source extract; ``decided_by`` tells whether the log or the extract has the last word."""
+    configure(spark)
+    root = run_folder(spark, "resync_orders")
+    mine = tables.change_messages(spark, data_dir).filter(F.col("topic") == topic_for("orders"))
+    lake.land(mine, schemas(spark, data_dir), root)
+    correct_orders(spark, root, tables.read_table(spark, data_dir, "shop_orders_next"), taken)
+    newest = silver.latest_by_key(bronze.bronze_records(spark, root, "orders").filter("order_id is not null"), ["order_id"])
+    decided = F.when(F.col("_ingested_at") > utc(taken), "log").otherwise("extract").alias("decided_by")
+    return newest.filter("_op is distinct from 'delete'").select(*silver.ORDER_COLUMNS, decided)

@@ -24,6 +24,22 @@ def test_capture_then_apply_gives_new_table(spark, small_dir):
     assert ops <= {"c", "u", "d"}
 
 
+def test_equal_ranges_never_reach_the_join(spark):
+    shape = "id long, a string, b string"
+    old = spark.range(200_000).select("id", F.lit("x").alias("a"), F.lit(None).cast("string").alias("b"))
+    moved = F.col("id").between(70_000, 70_099)
+    new = old.select("id", F.when(~moved, "x").alias("a"), F.when(moved, "x").alias("b")).filter("id != 5")
+    one, two = CH.differing_ranges(old, new, ["id"])
+    assert (one.count(), two.count()) == (16 + 112, 15 + 112)
+    ops = CH.capture_changes(old, new, ["id"]).groupBy("op").count().collect()
+    assert {r["op"]: r["count"] for r in ops} == {"u": 100, "d": 1}
+    odd = spark.createDataFrame([(None, "n", None), (1, "p", "q"), (2, "p", "q"), (2, "p", "q")], shape)
+    assert [tuple(r)[:2] for r in CH.capture_changes(odd, odd.union(odd.filter("id = 1").selectExpr("3L", "a", "b")), ["id"]).orderBy("op", "id").collect()] == [(None, "c"), (3, "c"), (None, "d")]
+    named = [(f"k{i}", i % 7) for i in range(300)]
+    left, right = (spark.createDataFrame(rows, "k string, v int") for rows in (named, [(k, -1 if k == "k9" else v) for k, v in named[1:]]))
+    assert sorted((r.k, r.op) for r in CH.capture_changes(left, right, ["k"]).collect()) == [("k0", "d"), ("k9", "u")]
+
+
 def test_assign_keys_is_consecutive_and_ordered(spark, small_dir):
     rows = _read(spark, small_dir, "shop_customers")
     cols = ["created_at", "email", "customer_id", "first_name", "last_name"]
