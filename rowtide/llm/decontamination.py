@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.llm.tables import free_name, looked_up, numbered
+from rowtide.llm.tables import free_name, looked_up, numbered, rows_per_batch
 from rowtide.llm.words import ALPHANUMERIC, text_slices, words_of
 from rowtide.session import stored
 from rowtide.sources.tables import read_table
@@ -29,6 +29,8 @@ MATCHES = "doc_id long, n_words long, row_id long, passages array<struct<item_id
 #: Words of benchmark items that are looked up in one pass over the index.
 BLOCK_WORDS = 4_000_000
 SEGMENT_BYTES = 4 << 20
+#: Segments of the index, each of some megabytes, that a task holds at once.
+SEGMENTS = 2
 #: Possible starts of windows that are compared at once.
 STARTS = 1 << 19
 #: How far a word of a proximity match may stand from its place.
@@ -247,5 +249,6 @@ def without_passages(docs: DataFrame, items: DataFrame, width: int = 10, slack:
     rows, number = numbered(docs, in_files)
     name = free_name(rows, "hit")
     found = contaminated_words(build_index(rows.select(F.col(number).alias("doc_id"), "text")), items, width, slack)
-    hit = stored(found.filter("n_hit + n_near > 0").select(F.col("doc_id").alias(name)), "contaminated-documents")
+    with rows_per_batch(docs.sparkSession, SEGMENTS):
+        hit = stored(found.filter("n_hit + n_near > 0").select(F.col("doc_id").alias(name)), "contaminated-documents")
     return rows.join(looked_up(hit), F.col(number) == F.col(name), "left_anti").drop(number)

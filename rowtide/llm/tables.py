@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.session import stored
@@ -42,6 +45,18 @@ def looked_up(side: DataFrame) -> DataFrame:
     return F.broadcast(side) if side.count() <= SENT else side.hint("shuffle_hash")
 
 
+@contextmanager
+def rows_per_batch(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Jobs run inside hand ``rows`` rows at once to Python; for tables with very large rows."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def in_pair_blocks(rows: DataFrame, group: str, spread: str, floor: int, weight: str | None = None) -> DataFrame:
     """Adds ``bin``, ``left``, ``right`` and ``block``: work units in which every pair of a group meets.
 
