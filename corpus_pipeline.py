@@ -2,11 +2,14 @@
 
 Each stage takes the documents that the one before kept, and its result is
 stored before the next one starts, so a lost executor or a restart never repeats
-a finished stage.
+a finished stage. Every stage takes a table that is read straight from Parquet files.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,12 +35,12 @@ def no_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one document of each group of near duplicates."""
-    return without_near_duplicates(docs)
+    return without_near_duplicates(docs, in_files=True)
 
 
 def no_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that hold a passage of the benchmark."""
-    return without_passages(docs, read_table(spark, data_dir, "benchmark"))
+    return without_passages(docs, read_table(spark, data_dir, "benchmark"), in_files=True)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -45,12 +48,27 @@ def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     return pack_documents(docs, rank_file())
 
 
+#: Documents that a task hands to Python at once. Texts are long, and several such batches are in memory together.
+BATCH = 1000
+
+
+def in_small_batches(stage: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Callable[[SparkSession, DataFrame, str], DataFrame]:
+    """The stage, run with ``BATCH`` rows a batch for the rest of the session."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH)
+        return stage(spark, docs, data_dir)
+
+    return run_stage
+
+
 STAGES = [
-    ("language", recognised_language),
-    ("lines", no_repeated_lines),
-    ("near duplicates", one_of_each_group),
-    ("benchmark", no_benchmark_passages),
-    ("packing", packed_sequences),
+    ("language", in_small_batches(recognised_language)),
+    ("lines", in_small_batches(no_repeated_lines)),
+    ("near duplicates", in_small_batches(one_of_each_group)),
+    ("benchmark", in_small_batches(no_benchmark_passages)),
+    ("packing", in_small_batches(packed_sequences)),
 ]
 
 
