@@ -8,7 +8,8 @@ each different chunk is encoded once.
 from __future__ import annotations
 
 import base64
-from functools import lru_cache
+import re
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,11 @@ from rowtide.llm.words import text_bytes
 #: How byte-level BPE splits text into words before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Bytes from which a chunk is looked through for long blanks, and how many blanks in a row are long.
+LONG = 10_000
+#: ``SPLIT`` counts no separator controls (U+001C to U+001F) as white space.
+_BLANKS = re.compile(rf"[^\S\x1c-\x1f]{{{LONG},}}")
+
 _BYTE = np.arange(256)
 _VISIBLE = (_BYTE > 32) & (_BYTE < 127)
 #: First bytes of two-byte characters from U+00C0 on, none of which is white space.
@@ -37,6 +43,7 @@ class ByteBpe:
     """A vocabulary, with ``encode`` for columns. Special tokens' strings are ordinary text."""
 
     def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         #: The narrowest type that holds every id.
         self.id_type = "<u2" if max(ranks.values()) < 1 << 16 else "<u4"
@@ -50,6 +57,24 @@ class ByteBpe:
         with open(path, "rb") as lines:
             return ByteBpe({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
 
+    @cached_property
+    def _unsplit(self) -> tiktoken.Encoding:
+        """Merges a text as one word."""
+        return tiktoken.Encoding("unsplit", pat_str=r"(?s:.+)", mergeable_ranks=self.ranks, special_tokens={})
+
+    def _alone(self, text: str) -> list[int]:
+        """Token ids of one text.
+
+        ``SPLIT`` goes back step by step over blanks before a word, which ends in a
+        stack overflow on very many. All but the last of them are one word.
+        """
+        ids, at = [], 0
+        for run in _BLANKS.finditer(text):
+            ids += self.encoding.encode_ordinary(text[at : run.start()])
+            at = run.end() - (run.end() < len(text))
+            ids += self._unsplit.encode_ordinary(text[run.start() : at])
+        return ids + self.encoding.encode_ordinary(text[at:])
+
     def encode(self, column: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts, each followed by ``end``, and the n + 1 places where texts begin."""
         data, offsets = text_bytes(column)
@@ -82,7 +107,8 @@ class ByteBpe:
 
         Chunks that start with a cut and end before one are encoded as one text;
         the widths of its tokens tell which belong to which chunk. A chunk that
-        stood at the end of a text may end in white space and is encoded alone.
+        stood at the end of a text may end in white space and is encoded alone,
+        as is a very long one.
         """
         offsets = np.frombuffer(chunks.buffers()[1], np.int64)[chunks.offset : chunks.offset + len(chunks) + 1]
         data = np.frombuffer(chunks.buffers()[2], np.uint8) if len(chunks) else np.empty(0, np.uint8)
@@ -90,7 +116,7 @@ class ByteBpe:
         if len(chunks):
             head, last = data[offsets[:-1]], data[offsets[1:] - 1]
             second = data[np.minimum(offsets[:-1] + 1, len(data) - 1)]
-            joins = (head == 32) & (size > 1) & (_VISIBLE[second] | _LETTER[second])
+            joins = (head == 32) & (size > 1) & (size < LONG) & (_VISIBLE[second] | _LETTER[second])
             joins &= _VISIBLE[last] | ((last >= 0x80) & (size > 2) & _LETTER[data[np.maximum(offsets[1:] - 2, 0)]])
         together, lone = (chunks.filter(pa.array(which)) for which in (joins, ~joins))
         ids = self.encoding.encode_to_numpy(_joined(together), disallowed_special=()).astype(np.int64)
@@ -98,7 +124,7 @@ class ByteBpe:
         bounds = np.searchsorted(ends, np.concatenate(([0], np.cumsum(size[joins]))))
         sizes = np.zeros(len(chunks), np.int64)
         sizes[joins] = np.diff(bounds)
-        alone = [self.encoding.encode_ordinary(v.decode()) for v in lone.to_pylist()]
+        alone = [self._alone(v.decode()) for v in lone.to_pylist()]
         sizes[~joins] = [len(x) for x in alone]
         first = np.concatenate(([0], np.cumsum(sizes)))
         out = np.empty(first[-1], np.int64)

@@ -6,6 +6,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -203,6 +204,28 @@ def test_tokens_equal_the_tokenizer(rows):
         assert ids[first[i] : first[i + 1]].tolist() == want.ids + [2]
 
 
+def test_long_blanks_are_tokenised():
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = [" " * 1_000_000 + "x", "a" + "\n" * 300_000, "1 b" + "\t " * 20_000 + "\n1", "a" + "\u3000" * 12_000 + "\x1c x" + " " * 10_001 + ".", "a b"]
+    ids, first = ByteBpe.load(packing.rank_file()).encode(pa.array(texts), 2)
+    for i, text in enumerate(texts):
+        assert ids[first[i] : first[i + 1]].tolist() == tokenizer.encode(text, add_special_tokens=False).ids + [2]
+
+
+def test_languages_of_words_that_pass_a_piece(monkeypatch):
+    data = np.frombuffer(("ab  cde f " + "x" * 40 + " yz").encode(), np.uint8)
+    scores = np.random.default_rng(1).integers(-9, 0, (language.SLOTS, 3)).astype(np.float32)
+    words = language.Words(data, np.array([0, len(data)]), language.LETTERS)
+    ends = np.minimum(words.ends + 1, len(data))
+    whole = scores[language._grams(data)]
+    want = np.array([whole[a:b].sum(0) for a, b in zip(words.starts, ends, strict=True)])
+    for piece in (1, 7, 1 << 20):
+        monkeypatch.setattr(language, "PIECE", piece)
+        assert (language._word_scores(data, words.starts, ends, scores) == want).all()
+
+
 @pytest.mark.parametrize("rule,weights,pieces,attention", [("norm", (1, 0, 0), None, None), ("dot", (1, 1, 1), 6, 64**2 / 2)])
 def test_packed_sequences(docs, rows, rule, weights, pieces, attention):
     limit = 64 if attention is None else 45
