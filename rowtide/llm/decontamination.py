@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.llm.memory import tidy
 from rowtide.llm.tables import free_name, looked_up, numbered, rows_per_batch
 from rowtide.llm.words import ALPHANUMERIC, text_slices, words_of
 from rowtide.session import stored
@@ -37,6 +38,7 @@ STARTS = 1 << 19
 SLACK = 2
 
 
+@tidy
 def _index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch, "text", SEGMENT_BYTES):
@@ -76,6 +78,7 @@ class Windows:
         self.words = hashes[np.minimum(starts[:, None] + np.arange(width), max(len(hashes) - 1, 0))] if len(starts) else np.empty((0, width), np.uint64)
 
 
+@tidy
 def _search(batches: Iterable[pa.RecordBatch], windows, slack: int, fewest: float) -> Iterator[pa.RecordBatch]:
     w: Windows = windows.value
     width = w.words.shape[1]

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.llm.memory import tidy
 from rowtide.llm.words import LOWER, Words, text_bytes, text_slices
 from rowtide.sources.tables import read_table
 
@@ -27,6 +28,7 @@ TEXTS = 2000
 #: Log-likelihood that one more language has to gain, times the logarithm of the number of words.
 PENALTY = 3.0
 TURNS = 12
+PIECE = 1 << 20
 
 _ALL = np.arange(256)
 #: Letters, and all bytes of characters outside ASCII.
@@ -43,6 +45,7 @@ def _grams(data: np.ndarray) -> np.ndarray:
     return ((plain | before << 8 | two << 16) * np.uint32(2654435761)) >> np.uint32(16)
 
 
+@tidy
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         langs = np.array(batch.column("lang").to_pylist(), object)
@@ -93,6 +96,23 @@ def mixture(likelihood: np.ndarray, first: np.ndarray) -> np.ndarray:
     return shares
 
 
+def _word_scores(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """Log-likelihood of each word, with the blank after it, in every language.
+
+    Bytes are scored in pieces of ``PIECE``, since a score takes many times their room.
+    """
+    out = np.zeros((len(starts), scores.shape[1]), np.float32)
+    for lo in range(0, len(data), PIECE):
+        hi, skip = min(lo + PIECE, len(data)), min(lo, 2)
+        a, b = np.searchsorted(ends, lo, side="right"), np.searchsorted(starts, hi)
+        if a < b:
+            own = np.concatenate((scores[_grams(data[lo - skip : hi])[skip:]], np.zeros((1, scores.shape[1]), np.float32)))
+            bounds = np.stack([np.maximum(starts[a:b], lo), np.minimum(ends[a:b], hi)], 1).ravel() - lo
+            out[a:b] += np.add.reduceat(own, bounds)[::2]
+    return out
+
+
+@tidy
 def _identify(batches: Iterable[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
     langs, scores = model.value.langs, model.value.scores
     kind = pa.list_(pa.struct([("lang", pa.string()), ("share", pa.float64())]))
@@ -107,10 +127,8 @@ def _identify(batches: Iterable[pa.RecordBatch], model) -> Iterator[pa.RecordBat
             texts = np.flatnonzero(letters & (words.counts > 0))
             if len(texts) and langs:
                 mine = np.repeat(letters, words.counts)
-                starts, sizes = words.starts[mine], words.counts[texts]
-                ends = np.minimum(words.ends[mine], len(data) - 1)  # the blank after a word belongs to it
-                bounds = np.stack([starts, np.maximum(ends + 1, starts + 1)], 1).ravel()
-                sums = np.add.reduceat(np.concatenate((scores[_grams(data)], np.zeros((1, len(langs)), np.float32))), bounds)[::2]
+                sizes = words.counts[texts]
+                sums = _word_scores(data, words.starts[mine], np.minimum(words.ends[mine] + 1, len(data)), scores)
                 top = sums.max(1, keepdims=True)
                 likelihood = np.exp(np.maximum(sums - top, -60))
                 first = np.cumsum(sizes) - sizes
@@ -162,6 +180,6 @@ def in_known_languages(docs: DataFrame) -> DataFrame:
 
     def recognised(text: pa.Array) -> pa.Array:
         rows = pa.record_batch([pa.nulls(len(text), pa.int64()), text], names=["doc_id", "text"])
-        return pa.array([bool(found) for part in _identify([rows], shared) for found in part.column("languages").to_pylist()], pa.bool_())
+        return pa.array([bool(found) for part in _identify([rows], model=shared) for found in part.column("languages").to_pylist()], pa.bool_())
 
     return docs.filter(F.arrow_udf(recognised, "boolean")("text"))

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.llm.components import connected_components, joined
+from rowtide.llm.memory import give_back, tidy
 from rowtide.llm.tables import free_name, in_pair_blocks, looked_up, numbered
 from rowtide.llm.words import NON_SPACE, mix, shingle_sets, text_slices, words_of
 from rowtide.session import stored
@@ -39,6 +40,7 @@ def trees_for(percent: int) -> int:
     return math.ceil(math.log(MISS) / math.log(1 - (percent / 100) ** DEPTH))
 
 
+@tidy
 def _signatures(batches: Iterable[pa.RecordBatch], width: int, trees: int) -> Iterator[pa.RecordBatch]:
     n = trees * DEPTH
     factors = mix(np.arange(1, n + 1, dtype=np.uint64)) | np.uint64(1)
@@ -93,6 +95,7 @@ def _descend(sketches: np.ndarray, depth: int, least: int) -> np.ndarray:
     return label
 
 
+@tidy
 def _regions(batches: Iterable[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
     """Edges between candidates in one sorted part of the forest.
 
@@ -217,6 +220,8 @@ def _confirm(table: pa.Table, width: int, percent: int) -> pa.Table:
     low = linked_groups(grams, offsets, percent)
     far = np.flatnonzero(low != np.arange(table.num_rows))
     ids = table.column("node").to_numpy()
+    del grams, offsets
+    give_back()
     return pa.table({"a": ids[far], "b": ids[low[far]]})
 
 

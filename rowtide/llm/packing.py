@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.llm.bpe import ByteBpe
+from rowtide.llm.memory import tidy
 from rowtide.llm.words import text_slices
 from rowtide.operators.numbering import number_rows
 from rowtide.session import stored
@@ -29,6 +30,7 @@ PACKED = ("doc_id", "piece", "start", "length", "sequence_id", "offset")
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
+@tidy
 def _cut(batches: Iterable[pa.RecordBatch], ranks: str, most: int, end: int) -> Iterator[pa.RecordBatch]:
     """Pieces of each document. A longer document's first piece takes the remainder, all others are full."""
     bpe = ByteBpe.load(ranks)
@@ -53,6 +55,7 @@ def _binary(ids: np.ndarray, first: np.ndarray) -> pa.Array:
     return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(first) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(ids)]).cast(pa.binary())
 
 
+@tidy
 def _widen(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turns the token ids that moved between steps into 32-bit ones."""
     for batch in batches:
@@ -108,6 +111,7 @@ def plan_sequences(counts: dict[int, int], room: tuple[float, float, float], wei
     return out
 
 
+@tidy
 def _place(batches: Iterable[pa.RecordBatch], plan) -> Iterator[pa.RecordBatch]:
     placements = plan.value
     keys = placements[:, 0] << 40 | placements[:, 1]
