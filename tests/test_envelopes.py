@@ -134,3 +134,19 @@ def test_signed_big_endian(spark):
     got = [r[0] for r in df.select(signed_be_integer(F.col("b"))).collect()]
     want = [int.from_bytes(c, "big", signed=True) if len(c) <= 8 else None for c in cases]
     assert got == want
+
+
+def test_each_text_is_parsed_once(spark):
+    """Once as a list's content; the second parser call runs only on texts with a ']'."""
+    parsed = ingest.parse(_messages(spark, [_change(op="c", after={"ITEM_ID": 1})], "PRODUCTS"), _registry(spark))
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") <= 2
+
+
+def test_a_bracket_does_not_end_a_text_early(spark):
+    """The texts are made up for this test."""
+    whole = '{"op":"c","after":{"ITEM_ID":1,"PRODUCT_NAME":"a]b"},"list":[1,[2]]} '
+    texts = [whole, whole + "]", whole + "] x", whole + "],[1", whole + "}", whole + ",1", "[" + whole + "]"]
+    parsed = ingest.parse(_messages(spark, [t.encode() for t in texts], "PRODUCTS"), _registry(spark))
+    codes = [r.error_code for r in parsed.orderBy("offset").collect()]
+    assert codes == [None, *["parse_error"] * 5, "not_object"]
