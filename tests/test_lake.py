@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -145,3 +146,18 @@ def test_messages_are_sent_unchanged(spark, tmp_path):
     dlq.send(dlq.outgoing(rejected, back), "parquet", path=f"{tmp_path}/sent")
     sent = sorted((r.topic, r.key, bytes(r.value), r.headers) for r in spark.read.parquet(f"{tmp_path}/sent").collect())
     assert sent == [("dlq.t", None, b"", [why]), ("t", None, b"\x00\xff", [other]), ("t", None, b"v", None)]
+
+
+def test_tables_are_compacted_side_by_side(spark, monkeypatch):
+    """Two tables that wait for each other are both compacted."""
+    meeting = threading.Barrier(2)
+
+    def compact(spark, root, table):
+        if table in ("bronze/customers", "bronze/orders"):
+            meeting.wait(60)
+
+    monkeypatch.setattr(landing.tables, "change_messages", lambda *_: spark.createDataFrame([], "offset bigint"))
+    monkeypatch.setattr(landing, "schemas", lambda *_: None)
+    monkeypatch.setattr(lake, "land", lambda *_: None)
+    monkeypatch.setattr(lake, "compact", compact)
+    assert landing.bronze_compaction(spark, "").count() == 0
