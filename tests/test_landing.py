@@ -113,3 +113,12 @@ def test_values_at_their_limits(spark):
     assert str(checks.price_stats(many).first().avg_price) == "1.00"
     row = spark.createDataFrame([(1, -(2**31))], "item_id long, quantity int")
     assert "numeric_width" in [r.rule for r in rules.check_row_rules(row, TABLES["products"]).collect()]
+
+
+def test_hours_are_written_by_several_tasks(spark, tmp_path):
+    """Ten days with three hours each: many small folders, which one task would make in turn."""
+    rows = spark.range(30).withColumn("at", F.expr("timestamp '2025-02-01' + make_interval(0, 0, 0, id div 3, id % 3)"))
+    bronze.write_hourly(rows, f"{tmp_path}/out", F.col("at"), "full", fmt="json")
+    files = [f.name for f in tmp_path.rglob("part-*.json")]
+    assert len(files) == 30
+    assert len({name.split("-")[1] for name in files}) > 1
