@@ -2,8 +2,10 @@
 
 import datetime as dt
 import json
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions import avro
@@ -93,6 +95,22 @@ def test_conformed_values(spark):
     assert rows == [(9001, "Lámpa", 4, None, None), (5, None, None, None, None), (-1, "Lámpa", 4, "5.00", dt.datetime(1970, 1, 2, 0, 0, 0, 1))]
 
 
+def test_plain_messages_get_the_rows_of_the_full_rules(spark):
+    """Values on both sides of what counts as plain. All images are made up for this test."""
+    prices = ["AfQ=", "AfR=", "", "Af", "AfQ", "AQAAAAAAAAAA", "AlQL5AA=", "AlQL4/8=", "/w==", 5, 2.5, "x y"]
+    images = [_lamp(UNIT_PRICE=x) for x in prices] + [_lamp(**x) for x in (
+        {"QUANTITY": 2**31 - 1}, {"QUANTITY": -(2**31) - 1}, {"QUANTITY": True}, {"QUANTITY": 4.0}, {"ITEM_ID": 2**63}, {"ITEM_ID": None}, {"item_id": 7},
+        {"CREATED_AT": -1}, {"CREATED_AT": 253402300800000000}, {"COLOUR": None}, {"CITY": "Pécs"}, {"PRODUCT_NAME": 'a"\\\n\u0000é'}, {"PRODUCT_NAME": "x" * 12_000},
+    )]
+    texts = [_change(op="c", after=x) for x in images] + [c[0] for c in CASES]
+    texts += [b'{"op":"c","after":{"ITEM_ID":1,"ITEM_ID":2}}', b'{"op":"c","after":{"PRODUCT_NAME":"\\ud83d"}}', b'{"op":"c","after":{"ITEM_ID":1},"x":NaN}', b'{"op":"c","after":{"ITEM_ID":1},"x":' + b"1" * 2000 + b"}"]
+    given = reduce(DataFrame.union, [_messages(spark, texts, table) for table in ("PRODUCTS", "CUSTOMERS", "LAMPS")])
+    columns = ["topic", "offset", "value", "format", "schema_id", "error_code", "error_reason", "_op", "_ingested_at", "row_products", "row_customers"]
+    full, quick = (sorted(f(given, _registry(spark)).select(*columns).collect(), key=lambda r: r[:2]) for f in (ingest.parse, ingest.parse_rows))
+    assert len(full) == 3 * len(texts)
+    assert [(a, b) for a, b in zip(full, quick) if a != b] == []
+
+
 def _frame(schema_id, body):
     return b"\x00" + schema_id.to_bytes(4, "big") + body
 
