@@ -117,6 +117,13 @@ def test_a_large_table_keeps_its_files_by_hour_and_block(spark, registry, monkey
     assert Commits(spark, root).lake().marks == {"cdc.APP.CUSTOMERS/0": 59}
 
 
+def test_an_hour_gets_one_file_however_its_offsets_lie(spark, registry):
+    root = run_folder(spark, "test-lake")
+    lake.land(customers(spark, *[(i * 1_000_000, i, "c", i % 2) for i in range(40)]), registry, root)
+    files = bronze.bronze_scan(spark, root, "customers").select(F.input_file_name().alias("file"))
+    assert files.count() == 40 and files.distinct().count() == 2
+
+
 def test_an_extract_corrects_the_lake_but_no_later_change(spark):
     root = run_folder(spark, "test-resync")
     empty = {c: None for c in ORDER_COLUMNS}
