@@ -42,3 +42,13 @@ def test_live_activity_is_counted_in_small_blocks(spark, small_dir, tmp_path, mo
     want = batch.groupBy("table_name", F.date_trunc("hour", "timestamp").alias("window_start")).agg(F.sum(ok), F.sum(1 - ok))
     assert sorted(map(tuple, live.collect())) == sorted(map(tuple, want.collect()))
     assert spark.read.parquet(f"{tmp_path}/activity").agg(F.max(F.col("accepted") + F.col("rejected"))).first()[0] <= 3
+
+
+def test_fulfilment_decodes_its_messages_once(spark, small_dir):
+    """Orders are decoded and stored first; the history is then planned from finished rows, which are those of the full rules."""
+    hours = history_reports.order_fulfilment_hours(spark, small_dir)
+    read = spark.read.parquet(*hours.inputFiles())
+    assert {"order_id", "order_status", "created_at", "_op"} <= set(read.columns)
+    assert "value" not in read.columns
+    full = common.records(spark, small_dir, "orders").drop("topic")
+    assert read.select(full.columns).exceptAll(full).count() == full.exceptAll(read.select(full.columns)).count() == 0
