@@ -168,3 +168,12 @@ def test_tables_are_compacted_side_by_side(spark, monkeypatch):
     monkeypatch.setattr(lake, "land", lambda *_: None)
     monkeypatch.setattr(lake, "compact", compact)
     assert landing.bronze_compaction(spark, "").count() == 0
+
+
+def test_erased_hours_are_written_by_several_tasks(spark, registry):
+    """Many small folders, which one task would make in turn."""
+    root = run_folder(spark, "test-lake")
+    lake.land(customers(spark, *[(i, 1, "c", i) for i in range(20)], (20, 1, "d", 20)), registry, root)
+    lake.erase_customers(spark, root)
+    names = [f.rsplit("/", 1)[1] for f in bronze.bronze_scan(spark, root, "customers").inputFiles()]
+    assert len(names) == 21 and len({name.split("-")[1] for name in names}) > 1
